@@ -67,6 +67,17 @@ class Optimizer:
                 n[...] = n2
                 w[...] = -r * z / np.sqrt(n2)
 
+    # Slots of each rule and their starting values.
+    SLOTS = {"sgd": {}, "momentum": {"v": 0.0}, "adagrad": {"a": 0.1},
+             "adadelta": {"a": 0.0, "d": 0.0}, "adam": {"m": 0.0, "v": 0.0},
+             "rmsprop": {"s": 1.0}, "ftrl": {"n": 0.1, "z": 0.0}}
+
+    def init_slots(self, params: dict) -> None:
+        """Create every slot up front (so that averaged states line up)."""
+        for k, w in params.items():
+            for slot, start in self.SLOTS[self.name].items():
+                self._slot(f"{k}/{slot}", w, start)
+
     def get_state(self) -> dict:
         return {"t": self.t, **{k: v.copy() for k, v in self.state.items()}}
 
