@@ -61,6 +61,7 @@ def score_dense(df: DataFrame, model: Model, keep: Sequence[str],
 
     Rows must already hold exactly ``model.feature_size`` finite values.
     """
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(model)
     width = model.feature_size
     keep = list(keep)
@@ -79,6 +80,7 @@ def score_sparse(df: DataFrame, model: Model, keep: Sequence[str], ids: str = "i
                  values: str = "values") -> DataFrame:
     """Sparse counterpart of :func:`score_dense`; ids must lie in
     0..feature_size-1 and match ``values`` in length."""
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(model)
     keep = list(keep)
 
@@ -95,6 +97,7 @@ def score_sparse(df: DataFrame, model: Model, keep: Sequence[str], ids: str = "i
 def regress_dense(df: DataFrame, model: Model, keep: Sequence[str],
                   features: str = "features") -> DataFrame:
     """Add ``output``: the raw single output of a regression model."""
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(model)
     width = model.feature_size
     keep = list(keep)
@@ -120,6 +123,7 @@ def score_many(df: DataFrame, models: list[Model], keep: Sequence[str], kind: st
     version, logits.
     """
     from quiver.operators.models import TASK_BY_FEATURE_SIZE
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(models)
     keep = list(keep)
     cols = keep + ([route] if route and route not in keep else []) + (

@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,7 +218,7 @@ def train_gru(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame
 
 
 def train_data_parallel(spark: SparkSession, data_dir: str, workers: int = 2, rounds: int = 5,
-                        epochs_per_round: int = 1, store_dir: str | None = None) -> DataFrame:
+                        epochs_per_round: int = 20, store_dir: str | None = None) -> DataFrame:
     """ReLU 10-20 network, plain gradient descent, batch 1,024, trained by
     ``workers`` partitions whose weights are averaged after every round."""
     store_dir = store_dir or job_dir(spark, "data-parallel")
@@ -226,7 +228,7 @@ def train_data_parallel(spark: SparkSession, data_dir: str, workers: int = 2, ro
                         optimizer="sgd", rate=0.01, partitions=workers,
                         checkpoint_dir=os.path.join(store_dir, "checkpoints"))
     trainer = Trainer(spec, opts).fit(train, validation(held))
-    rows = [(e["round"], e["rows"] * epochs_per_round, e["validate_accuracy"]) for e in trainer.log]
+    rows = [(e["round"], e["rows"], e["validate_accuracy"]) for e in trainer.log]
     return spark.createDataFrame(rows, "round int, rows_seen bigint, validate_accuracy double")
 
 
@@ -364,3 +366,36 @@ def fit_small_mlp(spark: SparkSession, data_dir: str, solvers=("sgd", "lbfgs", "
     for p in out[1:]:
         res = res.unionByName(p)
     return res
+
+
+# ------------------------------------------------------------ custom models
+
+def _two_layer_tanh(spec, rng):
+    """Example user model: tanh layer of ``units`` units, then a linear output."""
+    from quiver.training import layers as Lyr
+
+    class Tanh(Lyr.Layer):
+        def forward(self, x, train, rng=None):
+            self.y = np.tanh(x)
+            return self.y
+
+        def backward(self, g):
+            return g * (1 - self.y * self.y)
+
+    u = spec.get("units", 16)
+    return Lyr.Sequential([Lyr.Dense("layer0", spec["features"], u, rng), Tanh(),
+                           Lyr.Dense("output", u, spec["classes"], rng)])
+
+
+def register_custom_model(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
+    """Define a model from layers, train it on the tumor training rows, and
+    score the held-out rows from SQL through a registered function."""
+    from quiver.training.custom import register_model, register_sql_scorer
+    register_model("tanh_net", _two_layer_tanh)
+    train, held = _tumor_split(spark, data_dir)
+    spec = {"kind": "tanh_net", "features": 9, "classes": 2, "units": 16, "builder": _two_layer_tanh}
+    trainer = Trainer(spec, TrainOptions(epochs=epochs)).fit(train)
+    register_sql_scorer(spark, "tanh_net_predict", trainer, _two_layer_tanh)
+    held.createOrReplaceTempView("held_out_examples")
+    return spark.sql("SELECT example_id, tanh_net_predict(features) AS prediction "
+                     "FROM held_out_examples")

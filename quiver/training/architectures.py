@@ -27,9 +27,12 @@ def kinds():
 
 
 def build(spec: dict, seed: int = 0) -> L.Layer:
-    if spec["kind"] not in _BUILDERS:
+    """Build a network; a spec may carry its own ``builder`` (custom models
+    travel to the executors that way)."""
+    fn = _BUILDERS.get(spec["kind"]) or spec.get("builder")
+    if fn is None:
         raise ValueError(f"unknown architecture {spec['kind']!r}; known: {kinds()}")
-    return _BUILDERS[spec["kind"]](spec, np.random.default_rng(seed))
+    return fn(spec, np.random.default_rng(seed))
 
 
 def _mlp_layers(spec, rng, n_in, prefix="", start=0, dropout=None, batch_norm=False):

@@ -21,6 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quiver.session import ship_package
+
 from quiver.training import architectures, checkpoints
 from quiver.training.layers import walk
 from quiver.training.optimizers import Optimizer
@@ -107,7 +109,8 @@ class TrainOptions:
     seed: int = 0
     loss: str = "xent"                 # or "mse"
     l2: float = 0.0
-    partitions: int | None = None
+    partitions: int | None = None      # default: by min_rows_per_partition
+    min_rows_per_partition: int = 20_000
     checkpoint_dir: str | None = None  # resume from / save to
     log_every_round: bool = True
     extra: dict = field(default_factory=dict)
@@ -207,7 +210,13 @@ class Trainer:
         """Train on ``train`` (columns label and features, or ids and values)."""
         opts = self.opts
         cols = ["label"] + (["ids", "values"] if architectures.is_sparse(self.spec) else ["features"])
-        parts = opts.partitions or train.sparkSession.sparkContext.defaultParallelism
+        parts = opts.partitions
+        if not parts:
+            # Averaging many tiny shards slows learning; give each worker a
+            # worthwhile share, up to the cluster's parallelism.
+            rows = train.count()
+            parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism,
+                               rows // opts.min_rows_per_partition))
         data = train.select(*cols).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
         rounds = opts.rounds or max(1, min(opts.epochs, 10))
         per_round = [opts.epochs // rounds + (1 if r < opts.epochs % rounds else 0) for r in range(rounds)]
@@ -218,8 +227,9 @@ class Trainer:
                 meta = tensors.pop("_meta")
                 self.round, self.step, self.opt.t = int(meta[0]), int(meta[1]), int(meta[2])
                 self.restore(tensors)
+        ship_package(train.sparkSession)
         sc = train.sparkSession.sparkContext
-        spec, keys_shapes = self.spec, None
+        spec = self.spec
         while self.round < rounds:
             e0 = sum(per_round[:self.round])
             epochs = per_round[self.round]
@@ -281,6 +291,7 @@ class Trainer:
 
 def predict(df: DataFrame, spec: dict, snap: dict, keep) -> DataFrame:
     """Score rows with a network (no dropout; batch norm uses running statistics)."""
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast((spec, snap))
     keep = list(keep)
     sparse = architectures.is_sparse(spec)
