@@ -83,12 +83,21 @@ def load(spark: SparkSession, data_dir: str, model_name: str, version: int | Non
 
 
 def load_all(spark: SparkSession, data_dir: str, types=None) -> list[Model]:
-    """Every model version (optionally of the given types)."""
+    """Every model version (optionally of the given types), in two jobs:
+    one for the manifest and one for all tensors."""
     rows = manifest(spark, data_dir)
     if types:
         rows = rows.where(F.col("model_type").isin(list(types)))
-    return [load(spark, data_dir, r.model_name, r.version)
-            for r in rows.select("model_name", "version").collect()]
+    rows = rows.collect()
+    wanted = {(r.model_name, r.version) for r in rows}
+    tensors: dict = {}
+    for t in whole_tensors(spark, data_dir).collect():
+        if (t.model_name, t.version) in wanted:
+            tensors.setdefault((t.model_name, t.version), {})[t.tensor] = np.asarray(
+                t["values"], dtype=np.float64).reshape(t.shape)
+    return [Model(r.model_name, r.version, r.model_type, r.feature_size, r.label_size,
+                  list(r.hidden or []), list(r.signatures or []),
+                  tensors.get((r.model_name, r.version), {})) for r in rows]
 
 
 # ---------------------------------------------------------------- forward pass

@@ -329,8 +329,9 @@ def predict(df: DataFrame, spec: dict, snap: dict, keep) -> DataFrame:
                         _list_column(p)],
                 names=keep + ["logits", "prediction", "softmax"])
 
+    from quiver.operators.scoring import spread
     cols = keep + (["ids", "values"] if sparse else ["features"])
-    return df.select(*cols).mapInArrow(run, f"{ddl}, {out_ddl}")
+    return spread(df.select(*cols)).mapInArrow(run, f"{ddl}, {out_ddl}")
 
 
 def export_rows(model_name: str, version: int, snap: dict, chunk: int = 1024):
