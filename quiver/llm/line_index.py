@@ -184,7 +184,7 @@ def _after(index: LineIndex, references: DataFrame, touched: DataFrame) -> LineI
     was = index.counts.where(F.col("n_docs") >= index.min_docs).select("k1", "k2", F.lit(True).alias("was"))
     now = fresh.where(F.col("n_docs") >= index.min_docs).select("k1", "k2", F.lit(True).alias("now"))
     changes = (touched.join(was, ["k1", "k2"], "left").join(now, ["k1", "k2"], "left")
-               .where("was is null <=> now is not null")
+               .where("(was is null) <> (now is null)")
                .select("k1", "k2", F.col("now").isNotNull().alias("add")))
     filters = _changed_filters(index.filters, changes, index.shards)
     return LineIndex(references, counts, filters, index.shards, index.min_docs, index.min_points)
