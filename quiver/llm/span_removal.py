@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiver.llm.tables import BROADCAST_BYTES, held, prepared
+from quiver.llm.tables import held, prepared
 from quiver.llm.text_bytes import as_bytes, mix, prefix_sums, span_hashes
 
 WINDOW = 400
@@ -94,12 +94,6 @@ def _by_text(rows: DataFrame, *columns: str) -> DataFrame:
     return listed.select("key", *(F.col(f"rows.{c}").alias(c) for c in columns))
 
 
-def _with_texts(texts: DataFrame, lists: DataFrame, n_values: int, how: str) -> DataFrame:
-    """Join lists, keyed by their first column, that hold ``n_values`` numbers in
-    all; small ones go to the texts."""
-    return texts.join(F.broadcast(lists) if 12 * n_values <= BROADCAST_BYTES else lists, lists.columns[0], how)
-
-
 def _repeated_windows(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """Ranges (key, first, last) of windows that are repeated, and of those still open."""
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,16 +118,13 @@ def _repeated_windows(texts: DataFrame, window: int) -> tuple[DataFrame, DataFra
     return repeated, kinds.select("one.key", "one.first", "one.last")
 
 
-def _cover_step(texts: DataFrame, ranges: DataFrame, window: int, level: int, points: DataFrame | None) -> DataFrame:
+def _cover_step(open_texts: DataFrame, window: int, level: int, points: DataFrame | None) -> DataFrame:
     """(key, place) of the repeated names of one cover, among the open windows
     next to ``points``, the result of the cover before."""
     period, places = COVERS[level]
     before = COVERS[level - 1][0] if level else 0
-    lists, n = _by_text(ranges, "first", "last"), 2 * ranges.count()
-    if points is None:
-        lists = lists.withColumn("place", F.lit(None).cast("array<bigint>"))
-    else:
-        lists, n = lists.join(_by_text(points, "place"), "key"), n + points.count()
+    near = F.lit(None).cast("array<bigint>").alias("place")
+    rows = open_texts.select("*", near) if points is None else open_texts.join(_by_text(points, "place"), "key")
 
     def names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,8 +139,7 @@ def _cover_step(texts: DataFrame, ranges: DataFrame, window: int, level: int, po
                     [pa.array(name.view(np.int64)), pa.array(np.full(len(at), key, np.int64)), pa.array(at)],
                     ["name", "key", "place"])
 
-    named = held(_with_texts(texts, held(lists, "open-windows"), n, "inner").mapInArrow(
-        names, "name bigint, key bigint, place bigint"), "names")
+    named = held(rows.mapInArrow(names, "name bigint, key bigint, place bigint"), "names")
     twice = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     return held(named.join(twice, "name").select("key", "place"), "repeated-names")
 
@@ -169,13 +159,13 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     key = F.xxhash64(F.lit("text"), "doc_id", "text")
     texts = docs.where(F.octet_length("text") >= window).select(key.alias("key"), "text")
     repeated, ranges = _repeated_windows(texts, window)
-    ranges = held(ranges, "open-ranges")
+    # Few texts have open windows; the covers work on a copy of these alone.
+    open_texts = held(texts.join(_by_text(ranges, "first", "last"), "key"), "open-texts")
     points = None
     for level in range(len(COVERS)):
-        points = _cover_step(texts, ranges, window, level, points)
+        points = _cover_step(open_texts, window, level, points)
     spans = repeated.union(points.select("key", F.col("place").alias("first"), F.col("place").alias("last")))
-    spans = held(spans, "repeated-spans")
-    lists = held(_by_text(spans, "first", "last"), "spans-by-text")
+    lists = _by_text(spans, "first", "last").toDF("_text_key", "_first", "_last")
 
     @F.arrow_udf("struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
     def without(column: pa.Array, first: pa.Array, last: pa.Array) -> pa.Array:
@@ -194,8 +184,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             pa.array([], pa.binary()), *[pa.array([], pa.int64())] * 3]
         return pa.StructArray.from_arrays(columns, ["kept", "n_bytes", "n_removed", "n_spans"])
 
-    named = lists.toDF("_text_key", "_first", "_last")
-    joined = _with_texts(docs.withColumn("_text_key", key), named, 2 * spans.count(), "left").withColumn(
+    joined = docs.withColumn("_text_key", key).join(lists, "_text_key", "left").withColumn(
         "_kept", without("text", "_first", "_last"))
     new = ("kept", "n_bytes", "n_removed", "n_spans")
     return joined.select(*(F.col(f"`{c}`") for c in docs.columns if c not in new), *(F.col(f"_kept.{c}") for c in new))
