@@ -11,6 +11,9 @@ from quiver.session import job_dir, ship_package
 
 # A side of a join is broadcast only when its measured bytes stay below this.
 BROADCAST_BYTES = 24 << 20
+# Texts that a Python worker holds at a time.
+BATCH_ROWS = 500
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def held(df: DataFrame, name: str) -> DataFrame:
@@ -38,5 +41,11 @@ def join_held(rows: DataFrame, side: DataFrame, on: list[str], how: str, wide: t
 
 
 def prepared(spark: SparkSession) -> None:
-    """Let the Python workers of every executor import this package."""
+    """Let the Python workers of every executor import this package, and send
+    them whole texts in batches of at most ``BATCH_ROWS``.
+
+    The session keeps the setting; a smaller one of its own stays.
+    """
     ship_package(spark)
+    if int(spark.conf.get(_BATCH_SETTING)) not in range(1, BATCH_ROWS):
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
