@@ -61,12 +61,12 @@ def validate(df: DataFrame, fail: bool = False) -> DataFrame:
     """Rows of (example_id, task, features, label) that fail their task's spec,
     with the reason. With ``fail=True`` the job raises on the first one."""
     reason = rejection_reason(F.col("task"), F.col("features"), F.col("label"))
-    bad = df.select("example_id", "task", reason.alias("reason")).where(F.col("reason").isNotNull())
-    if fail:
-        bad = bad.select("*", F.raise_error(F.concat(F.lit("rejected example "),
-                                                     F.col("example_id").cast("string"),
-                                                     F.lit(": "), F.col("reason"))).alias("_e"))
-    return bad
+    checked = df.select("example_id", "task", reason.alias("reason"))
+    if not fail:
+        return checked.where(F.col("reason").isNotNull())
+    # In the filter, so that no later column pruning can leave the error out.
+    message = F.concat_ws("", F.lit("rejected example "), F.col("example_id").cast("string"), F.lit(": "), F.col("reason"))
+    return checked.where(F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(False))
 
 
 def sparse_to_coo(df: DataFrame, key: str = "example_id") -> DataFrame:

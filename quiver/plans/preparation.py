@@ -189,9 +189,10 @@ def preview_record_files(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     """The first ``n`` records of each sparse example file, rendered as
     ``id:value`` text."""
     df = read_table(spark, data_dir, "sparse_examples")
-    idx = F.row_number().over(Window.partitionBy("source_file").orderBy("example_id")) - 1
-    first = df.select("source_file", "label", "ids", "values", idx.alias("index")).where(
-        F.col("index") < n)
+    idx = F.row_number().over(Window.partitionBy("source_file").orderBy("example_id"))
+    # Compared as it is, the number lets Spark keep only n rows a file before the shuffle.
+    first = df.select("source_file", "label", "ids", "values", idx.alias("number")).where(
+        F.col("number") <= n).withColumn("index", F.col("number") - 1)
     m = F.least(F.size("ids"), F.size("values"))
     pairs = F.zip_with(F.slice("ids", 1, m), F.slice("values", 1, m),
                        lambda i, v: F.concat(i.cast("string"), F.lit(":"), float_text(v)))
