@@ -27,6 +27,7 @@ MIN_REVISIT_BYTES = 1000
 PACKAGE_BYTES = 256 << 20
 # Archive bytes that one read task fetches at a time.
 RANGE_BYTES = 4 << 20
+RANGES_PER_TASK = 8
 
 
 class Member(NamedTuple):
@@ -232,8 +233,11 @@ def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)][:len(names)], names)
 
     spread = packages.sparkSession.sparkContext.defaultParallelism
-    ranges = packages.select("path").repartition(spread).mapInArrow(locate, "path string, start bigint, stop bigint")
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(fetch, schema)
+    ranges = held(packages.select("path").repartition(spread).mapInArrow(
+        locate, "path string, start bigint, stop bigint"), "archive-ranges")
+    # The rows are tiny but stand for much work, so their bytes must not decide the number of tasks.
+    tasks = max(spread, ranges.count() // RANGES_PER_TASK)
+    return ranges.repartition(tasks, "path", "start").mapInArrow(fetch, schema)
 
 
 def archive_folder(pages: DataFrame) -> str:
