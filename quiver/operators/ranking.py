@@ -1,11 +1,10 @@
 """Running sums and global ranks that do not funnel a group into one task.
 
 A window with a partition key holds a whole group in one task, and one group
-may hold a large share of all rows. Both helpers here first cut each group
-into value ranges (approximate quantiles, a mergeable aggregate), total each
-range, turn the totals into offsets with a small window over at most
-``buckets`` rows per group, and only then run the row-level window inside
-each (group, range) pair.
+may hold a large share of all rows. Both helpers here first sort the rows into
+ranges of (group, order) of about equal size, as many as the session has
+shuffle partitions, total each range, and add the totals of the ranges before
+it. A hot group simply covers many ranges.
 """
 
 from __future__ import annotations
@@ -15,66 +14,47 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+from quiver.session import shared_dir
 
+# monotonically_increasing_id keeps the row's place in its partition in the low 33 bits.
+_PLACE_BITS = 33
 
-def _range_bucket(df: DataFrame, by: Sequence[str], order_col: str,
-                  buckets: int) -> DataFrame:
-    """Add ``_bucket``: the index of ``order_col``'s value range in its group.
 
-    Equal values always land in the same range, so ties never straddle two
-    ranges.
+def sorted_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` in ``order``, with the number of each row's range (``_range``) and
+    its place there (``_place``).
+
+    The ranges are written to the checkpoint folder, so they stay as they are
+    whatever is computed from them later, also after an executor is lost.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*by).agg(
-        F.percentile_approx(order_col, probs, 10 * buckets).alias("_bounds"))
-    return df.join(bounds, list(by)).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
-    ).drop("_bounds")
+    shared_dir(df.sparkSession)
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    at = F.monotonically_increasing_id()
+    return ranges.select("*", F.shiftright(at, _PLACE_BITS).alias("_range"),
+                         at.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).alias("_place"))
 
 
-def sum_above(df: DataFrame, by: Sequence[str], order_col: str,
-              value_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def sum_above(df: DataFrame, by: Sequence[str], order_col: str, value_cols: Sequence[str]) -> DataFrame:
     """For rows unique in (by, order_col), add ``above_<v>``: the sum of v over
     the rows of the same group whose ``order_col`` is strictly greater."""
-    by = list(by)
-    if not by:
-        out = sum_above(df.withColumn("_all", F.lit(0)), ["_all"], order_col, value_cols, buckets)
-        return out.drop("_all")
-    d = _range_bucket(df, by, order_col, buckets)
-    totals = d.groupBy(*by, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    w_groups = Window.partitionBy(*by).orderBy(F.col("_bucket").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by, "_bucket",
-        *[F.coalesce(F.sum(f"_t_{v}").over(w_groups), F.lit(0)).alias(f"_o_{v}")
-          for v in value_cols])
-    d = d.join(offsets, by + ["_bucket"])
-    w_rows = Window.partitionBy(*by, "_bucket").orderBy(F.col(order_col).desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    return d.select(
-        *[c for c in df.columns],
-        *[(F.coalesce(F.sum(v).over(w_rows), F.lit(0)) + F.col(f"_o_{v}")).alias(f"above_{v}")
-          for v in value_cols])
-
-
-def dense_rank0(df: DataFrame, by: Sequence[str], order_cols: Sequence[str],
-                out: str = "rank", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    part = [*by, "_range"]
+    rows = sorted_ranges(df, [*by, order_col])
+    totals = rows.groupBy(*part).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    later = Window.partitionBy(*by).orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part, *[F.coalesce(F.sum(f"_t_{v}").over(later), F.lit(0)).alias(f"_o_{v}")
+                                     for v in value_cols])
+    greater = Window.partitionBy(*part).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(offsets, part).select(
+        *df.columns,
+        *[(F.coalesce(F.sum(v).over(greater), F.lit(0)) + F.col(f"_o_{v}")).alias(f"above_{v}") for v in value_cols])
+
+
+def dense_rank0(df: DataFrame, by: Sequence[str], order_cols: Sequence[str], out: str = "rank") -> DataFrame:
     """Add a 0-based row number within each group of ``by`` in ascending
-    ``order_cols`` order (the first column must be numeric; later columns
-    break its ties). Rows must be unique in (by, order_cols)."""
-    by = list(by)
-    if not by:
-        out = dense_rank0(df.withColumn("_all", F.lit(0)), ["_all"], order_cols, out, buckets)
-        return out.drop("_all")
-    first = order_cols[0]
-    d = _range_bucket(df, by, first, buckets)
-    counts = d.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    w_groups = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "_bucket",
-                            F.coalesce(F.sum("_n").over(w_groups), F.lit(0)).alias("_off"))
-    d = d.join(offsets, by + ["_bucket"])
-    w_rows = Window.partitionBy(*by, "_bucket").orderBy(*order_cols)
-    return d.select(*df.columns,
-                    (F.row_number().over(w_rows) - 1 + F.col("_off")).cast("bigint").alias(out))
+    ``order_cols`` order. Rows must be unique in (by, order_cols)."""
+    part = [*by, "_range"]
+    rows = sorted_ranges(df, [*by, *order_cols])
+    sizes = rows.groupBy(*part).agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*part, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_start"))
+    return rows.join(starts, part).select(*df.columns, (F.col("_place") + F.col("_start")).alias(out))

@@ -39,19 +39,6 @@ def _sparse_triples(ids: pa.Array, values: pa.Array):
     return rows, flat_ids, flat_vals
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a Python stage at least the cluster's parallelism.
-
-    A large input already arrives in many scan partitions and is left as it
-    is; a few big files (one row group each) would otherwise feed the whole
-    stage through a handful of Python workers.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def _ddl(df: DataFrame, keep: Sequence[str]) -> str:
     fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     return ", ".join(f"`{c}` {fields[c]}" for c in keep)
@@ -87,7 +74,7 @@ def score_dense(df: DataFrame, model: Model, keep: Sequence[str],
             z = dense_logits(m, x) if len(x) else np.zeros((0, m.label_size))
             yield _outputs(b, keep, z)
 
-    return spread(df.select(*keep, features)).mapInArrow(run, f"{_ddl(df, keep)}, {SCORE_FIELDS}")
+    return df.select(*keep, features).mapInArrow(run, f"{_ddl(df, keep)}, {SCORE_FIELDS}")
 
 
 def score_sparse(df: DataFrame, model: Model, keep: Sequence[str], ids: str = "ids",
@@ -105,7 +92,7 @@ def score_sparse(df: DataFrame, model: Model, keep: Sequence[str], ids: str = "i
             z = sparse_logits(m, rows, i, v, b.num_rows)
             yield _outputs(b, keep, z)
 
-    return spread(df.select(*keep, ids, values)).mapInArrow(run, f"{_ddl(df, keep)}, {SCORE_FIELDS}")
+    return df.select(*keep, ids, values).mapInArrow(run, f"{_ddl(df, keep)}, {SCORE_FIELDS}")
 
 
 def regress_dense(df: DataFrame, model: Model, keep: Sequence[str],
@@ -124,7 +111,7 @@ def regress_dense(df: DataFrame, model: Model, keep: Sequence[str],
             yield pa.RecordBatch.from_arrays([b.column(c) for c in keep] + [pa.array(out, pa.float64())],
                                              names=keep + ["output"])
 
-    return spread(df.select(*keep, features)).mapInArrow(run, f"{_ddl(df, keep)}, output double")
+    return df.select(*keep, features).mapInArrow(run, f"{_ddl(df, keep)}, output double")
 
 
 def score_many(df: DataFrame, models: list[Model], keep: Sequence[str], kind: str,
@@ -172,4 +159,5 @@ def score_many(df: DataFrame, models: list[Model], keep: Sequence[str], kind: st
                     names=keep + ["model_name", "version", "logits"])
 
     schema = f"{_ddl(df, keep)}, model_name string, version bigint, logits array<double>"
-    return spread(df.select(*cols)).mapInArrow(run, schema)
+    # All models run on each row, which is worth an exchange that evens out the scan's partitions.
+    return df.select(*cols).repartition(keep[0]).mapInArrow(run, schema)

@@ -78,31 +78,16 @@ def hard_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.hard_label_auc(df, EVAL_KEYS)
 
 
-def _margin_key(df: DataFrame):
-    """Ranking key of softmax[1] for two logits: the margin z1 - z0.
-
-    softmax[1] = 1 / (1 + exp(-(z1 - z0))) is monotone in the margin, and the
-    margin, rounded to 1e-9, keeps scores that are equal in exact arithmetic
-    tied, whatever the last bit of an ``exp`` implementation does.
-    """
-    return F.round(F.element_at("logits", 2) - F.element_at("logits", 1), 9)
-
-
-def _sigmoid(c):
-    return 1.0 / (1.0 + F.exp(-c))
-
-
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of softmax[1] for every binary evaluation, ties half."""
     df = _binary(_outputs(spark, data_dir))
-    return metrics.roc_auc(df, EVAL_KEYS, _margin_key(df), F.col("label") == 1)
+    return metrics.roc_auc(df, EVAL_KEYS, metrics.binary_score("logits"), F.col("label") == 1)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full ROC curve, one point per distinct score, for binary evaluations."""
     df = _binary(_outputs(spark, data_dir))
-    curve = metrics.roc_curve(df, EVAL_KEYS, _margin_key(df), F.col("label") == 1)
-    return curve.withColumn("threshold", _sigmoid(F.col("threshold")))
+    return metrics.roc_curve(df, EVAL_KEYS, metrics.binary_score("logits"), F.col("label") == 1)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

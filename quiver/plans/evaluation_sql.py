@@ -42,11 +42,12 @@ SELECT run_id, step,
 FROM p GROUP BY run_id, step
 """
 
-_MARGIN = "round(logits[2] - logits[1], 9)"
+_SCORE = "1.0 / (1.0 + exp(-greatest(round(logits[2] - logits[1], 9), -700)))"
+_SCORE = f"CASE WHEN {_SCORE} < 1e-300 THEN 0 ELSE {_SCORE} END"
 
 ROC_AUC = f"""
 WITH s AS (
-  SELECT run_id, step, label, {_MARGIN} AS score FROM eval_outputs WHERE len(logits) = 2),
+  SELECT run_id, step, label, {_SCORE} AS score FROM eval_outputs WHERE len(logits) = 2),
 pairs AS (
   SELECT a.run_id, a.step,
          sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0 END) AS w
@@ -64,13 +65,13 @@ FROM c LEFT JOIN pairs USING (run_id, step)
 
 ROC_CURVE = f"""
 WITH s AS (
-  SELECT run_id, step, label, {_MARGIN} AS score FROM eval_outputs WHERE len(logits) = 2),
+  SELECT run_id, step, label, {_SCORE} AS score FROM eval_outputs WHERE len(logits) = 2),
 c AS (
   SELECT run_id, step, count(*) FILTER (WHERE label = 1) AS p,
          count(*) FILTER (WHERE label <> 1) AS n
   FROM s GROUP BY run_id, step HAVING p > 0 AND n > 0),
 t AS (SELECT DISTINCT run_id, step, score AS threshold FROM s)
-SELECT t.run_id, t.step, 1.0 / (1.0 + exp(-t.threshold)) AS threshold,
+SELECT t.run_id, t.step, t.threshold,
   (SELECT count(*) FROM s WHERE s.run_id = t.run_id AND s.step = t.step AND s.label <> 1
      AND s.score >= t.threshold) / c.n AS fpr,
   (SELECT count(*) FROM s WHERE s.run_id = t.run_id AND s.step = t.step AND s.label = 1
