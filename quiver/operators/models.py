@@ -9,9 +9,12 @@ broadcast variable. The forward pass runs on Arrow batches with NumPy.
 
 from __future__ import annotations
 
+import datetime as _dt
+import os
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,53 @@ class ModelNotFound(ValueError):
     """No such model name or version in the manifest."""
 
 
+class VersionExists(ValueError):
+    """The version to export is already taken."""
+
+
+VERSION_SCHEMA = ("model_name string, version bigint, model_type string, feature_size int, label_size int, "
+                  "hidden array<int>, signatures array<string>, exported_at timestamp, path string")
+TENSOR_SCHEMA = "model_name string, version bigint, tensor string, shape array<int>, offset bigint, values array<double>"
+# Values in one stored chunk of a tensor.
+CHUNK = 1024
+
+
+def stored_versions(spark: SparkSession, store_dir: str, model_name: str) -> set[int]:
+    """Versions of a model in the store at ``store_dir``, on any file system."""
+    try:
+        rows = spark.read.parquet(os.path.join(store_dir, "model_versions"))
+    except AnalysisException:
+        return set()
+    return {r.version for r in rows.where(F.col("model_name") == model_name).select("version").collect()}
+
+
+def free_version(taken: set[int], model_name: str, version: int | None = None) -> int:
+    """``version`` if it is free, by default the one after the greatest taken."""
+    if version is None:
+        return max(taken, default=0) + 1
+    if version in taken:
+        raise VersionExists(f"{model_name} version {version} already exists")
+    return version
+
+
+def write_version(spark: SparkSession, store_dir: str, model_name: str, version: int, model_type: str,
+                  feature_size: int, label_size: int, tensors: dict, hidden=(),
+                  signatures=("serving_default", "serving_detail")) -> None:
+    """Add a model version to the store; an existing one fails.
+
+    Tensors are written first and the manifest row last, so a reader never
+    sees a version without its weights.
+    """
+    free_version(stored_versions(spark, store_dir, model_name), model_name, version)
+    rows = [(model_name, int(version), name, [int(n) for n in np.shape(v)], start,
+             [float(x) for x in np.ravel(v)[start:start + CHUNK]])
+            for name, v in sorted(tensors.items()) for start in range(0, max(np.size(v), 1), CHUNK)]
+    spark.createDataFrame(rows, TENSOR_SCHEMA).write.mode("append").parquet(os.path.join(store_dir, "model_tensors"))
+    row = (model_name, int(version), model_type, feature_size, label_size, [int(h) for h in hidden], list(signatures),
+           _dt.datetime.now(_dt.timezone.utc), f"models/{model_name}/{version}")
+    spark.createDataFrame([row], VERSION_SCHEMA).write.mode("append").parquet(os.path.join(store_dir, "model_versions"))
+
+
 def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model_versions table with copied rows removed."""
     return read_table(spark, data_dir, "model_versions").dropDuplicates(["model_name", "version"])

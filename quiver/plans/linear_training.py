@@ -6,11 +6,13 @@ count, finite values and a label among the task's classes.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.operators import prepare
+from quiver.operators import models, prepare
 from quiver.session import job_dir
 from quiver.sources.tables import read_table
 from quiver.training import checkpoints, full_batch
@@ -176,3 +178,35 @@ def train_linear_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     df.unpersist()
     rows = [(f"w{j}", float(v)) for j, v in enumerate(w)] + [("b", float(b))]
     return spark.createDataFrame(rows, "name string, value double")
+
+
+def train_univariate(spark: SparkSession, data_dir: str, position: int = 4, epochs: int = 10, rate: float = 0.01,
+                     store_dir: str | None = None, model_name: str = "univariate") -> DataFrame:
+    """A line y = w x + b fitted to one feature of the valuations, from w = b = 1.
+
+    An epoch is one step over all rows, as large as the step for a squared
+    error summed over 10 rows. One Spark aggregate gives all the sums that
+    the steps need. ``store_dir`` gets w and b after every epoch
+    (``checkpoints/``) and the final line as the next model version.
+    """
+    x, y = F.element_at("features", position + 1).cast("double"), F.col("target").cast("double")
+    finite = [c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in (x, y)]
+    rows = read_table(spark, data_dir, "valuations").where(F.size("features") == 13).where(finite[0] & finite[1])
+    m = rows.agg(F.avg(x).alias("x"), F.avg(y).alias("y"), F.var_pop(x).alias("xx"), F.var_pop(y).alias("yy"),
+                 F.covar_pop(x, y).alias("xy")).first()
+    schema = "epoch int, w double, b double, loss double"
+    if m.x is None:
+        return spark.createDataFrame([], schema)
+    store_dir = store_dir or job_dir(spark, "univariate")
+    w, b, log = 1.0, 1.0, []
+    for epoch in range(1, epochs + 1):
+        error = w * m.x + b - m.y
+        slope = w * m.xx - m.xy + error * m.x
+        w, b = w - rate * 20 * slope, b - rate * 20 * error
+        loss = w * w * m.xx - 2 * w * m.xy + m.yy + (w * m.x + b - m.y) ** 2
+        log.append((epoch, w, b, loss))
+        checkpoints.save(spark, os.path.join(store_dir, "checkpoints"), epoch, {"w": np.array([w]), "b": np.array([b])})
+    version = models.free_version(models.stored_versions(spark, store_dir, model_name), model_name)
+    models.write_version(spark, store_dir, model_name, version, "linear_regression", 1, 1,
+                         {"weights": np.array([[w]]), "biases": np.array([b])})
+    return spark.createDataFrame(log, schema)
