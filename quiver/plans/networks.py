@@ -15,14 +15,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.operators import metrics, prepare
+from quiver.operators import metrics, models, prepare
 from quiver.plans.linear_training import clean_examples
 from quiver.session import job_dir
 from quiver.sources import text_lines
 from quiver.sources.tables import read_table
 from quiver.training import architectures
 from quiver.training.trainer import (
-    EXPORT_SCHEMA, TrainOptions, Trainer, export_rows, steps_for,
+    TrainOptions, Trainer, export_tensors,
 )
 
 def held_out():
@@ -72,40 +72,30 @@ def _both(*fns):
     return run
 
 
-def write_metric_log(spark: SparkSession, log: list, run_id: str, path: str) -> None:
-    """Append one (run_id, wall_time, step, tag, value) row per logged metric."""
-    rows = []
-    for e in log:
-        t = _dt.datetime.fromtimestamp(e["wall_time"], _dt.timezone.utc)
-        for tag in ("loss", "train_accuracy", "train_auc", "validate_accuracy", "validate_auc"):
-            if e.get(tag) is not None:
-                rows.append((run_id, t, int(e["step"]), tag, float(e[tag])))
-    spark.createDataFrame(rows, "run_id string, wall_time timestamp, step bigint, tag string, "
-                                "value double").write.mode("append").parquet(path)
+def write_metric_log(spark: SparkSession, trainer: Trainer, run_id: str, store_dir: str) -> None:
+    """Append (run_id, wall_time, step, tag, value) rows to the store's metric
+    log: the loss of every tenth step, other metrics after every round."""
+    def at(seconds: float) -> _dt.datetime:
+        return _dt.datetime.fromtimestamp(seconds, _dt.timezone.utc)
+
+    rows = [(run_id, at(t), step, "loss", float(loss)) for step, t, loss in trainer.losses]
+    rows += [(run_id, at(e["wall_time"]), e["step"], tag, float(e[tag])) for e in trainer.log
+             for tag in ("train_accuracy", "train_auc", "validate_accuracy", "validate_auc") if e.get(tag) is not None]
+    spark.createDataFrame(rows, "run_id string, wall_time timestamp, step bigint, tag string, value double") \
+        .write.mode("append").parquet(os.path.join(store_dir, "metric_events"))
+
+
+def free_version(spark: SparkSession, store_dir: str, model_name: str, version: int | None) -> int:
+    """The version to export to, by default the next one; a taken one fails before any training."""
+    return models.free_version(models.stored_versions(spark, store_dir, model_name), model_name, version)
 
 
 def export_model(spark: SparkSession, trainer: Trainer, store_dir: str, model_name: str,
                  version: int, model_type: str, feature_size: int, label_size: int,
                  signatures=("serving_default", "serving_detail")) -> None:
-    """Write the trained weights as a model version; an existing version fails.
-
-    Tensors first, manifest row last.
-    """
-    man = os.path.join(store_dir, "model_versions")
-    if os.path.exists(man.removeprefix("file:")):
-        taken = spark.read.parquet(man).where(
-            (F.col("model_name") == model_name) & (F.col("version") == version)).count()
-        if taken:
-            raise ValueError(f"{model_name} version {version} already exists")
-    spark.createDataFrame(export_rows(model_name, version, trainer.snapshot()), EXPORT_SCHEMA) \
-        .write.mode("append").parquet(os.path.join(store_dir, "model_tensors"))
-    hidden = [int(h) for h in trainer.spec.get("hidden", [])]
-    spark.createDataFrame(
-        [(model_name, version, model_type, feature_size, label_size, hidden, list(signatures),
-          _dt.datetime.now(_dt.timezone.utc), f"models/{model_name}/{version}")],
-        "model_name string, version bigint, model_type string, feature_size int, label_size int, "
-        "hidden array<int>, signatures array<string>, exported_at timestamp, path string") \
-        .write.mode("append").parquet(man)
+    """Write the trained weights as a new model version."""
+    models.write_version(spark, store_dir, model_name, version, model_type, feature_size, label_size,
+                         export_tensors(trainer.snapshot()), trainer.spec.get("hidden", []), signatures)
 
 
 def _predict_held(trainer: Trainer, held: DataFrame) -> DataFrame:
@@ -123,7 +113,7 @@ def _fit_and_predict(spark, data_dir, spec, epochs=20, batch_size=64, seed=0, **
 
 def train_dense_classifier(spark: SparkSession, data_dir: str, epochs: int = 100,
                            batch_size: int = 64, hidden=(128, 32, 8), model_name: str = "tumor_dnn",
-                           version: int = 1, store_dir: str | None = None) -> DataFrame:
+                           version: int | None = None, store_dir: str | None = None) -> DataFrame:
     """The default dense classifier: ReLU 128-32-8, Adagrad 0.01, batch 64.
 
     Each round logs loss and train/validation accuracy and AUC, and
@@ -131,6 +121,7 @@ def train_dense_classifier(spark: SparkSession, data_dir: str, epochs: int = 100
     exported as ``version`` under ``store_dir``.
     """
     store_dir = store_dir or job_dir(spark, "dense-classifier")
+    version = free_version(spark, store_dir, model_name, version)
     ex = read_table(spark, data_dir, "examples").where(F.col("task") == "tumor")
     ok = prepare.clean_dense(F.col("features"), 9) & F.col("label").isin(0, 1)
     clean = ex.where(ok).select("example_id", "features", "label")
@@ -139,12 +130,12 @@ def train_dense_classifier(spark: SparkSession, data_dir: str, epochs: int = 100
     opts = TrainOptions(epochs=epochs, batch_size=batch_size,
                         checkpoint_dir=os.path.join(store_dir, "checkpoints"))
     trainer = Trainer(spec, opts).fit(train, _both(validation(held), train_accuracy(train)))
-    write_metric_log(spark, trainer.log, f"{model_name}/train", os.path.join(store_dir, "metric_events"))
+    write_metric_log(spark, trainer, f"{model_name}/train", store_dir)
     export_model(spark, trainer, store_dir, model_name, version, "dnn", 9, 2)
     n_train, n_held = train.count(), held.count()
     last = trainer.log[-1]
     return spark.createDataFrame(
-        [(n_train, n_held, ex.where(~ok | ok.isNull()).count(), steps_for(n_train, epochs, batch_size, False),
+        [(n_train, n_held, ex.where(~ok | ok.isNull()).count(), trainer.step,
           last["validate_accuracy"], last["validate_auc"])],
         "rows_trained bigint, rows_validated bigint, rows_skipped bigint, steps bigint, "
         "validate_accuracy double, validate_auc double")
@@ -152,22 +143,23 @@ def train_dense_classifier(spark: SparkSession, data_dir: str, epochs: int = 100
 
 def train_queue_classifier(spark: SparkSession, data_dir: str, epochs: int = 1000,
                            batch_size: int = 1024, store_dir: str | None = None,
-                           model_name: str = "tumor_dnn", version: int = 1) -> DataFrame:
+                           model_name: str = "tumor_dnn", version: int | None = None) -> DataFrame:
     """The queue trainer's defaults: rows shuffled one by one across the
     repeated input, batch 1,024, the short final batch dropped. Resumes from
     the checkpoint in ``store_dir`` when one exists."""
     store_dir = store_dir or job_dir(spark, "queue-classifier")
+    version = free_version(spark, store_dir, model_name, version)
     train, held = _tumor_split(spark, data_dir)
     spec = {"kind": "dnn", "features": 9, "classes": 2, "hidden": [128, 32, 8]}
     opts = TrainOptions(epochs=epochs, batch_size=batch_size, shuffle=True, drop_last=True,
                         checkpoint_dir=os.path.join(store_dir, "checkpoints"))
     trainer = Trainer(spec, opts).fit(train, validation(held))
-    write_metric_log(spark, trainer.log, f"{model_name}/queue", os.path.join(store_dir, "metric_events"))
+    write_metric_log(spark, trainer, f"{model_name}/queue", store_dir)
     export_model(spark, trainer, store_dir, model_name, version, "dnn", 9, 2)
     n_train = train.count()
     last = trainer.log[-1]
     return spark.createDataFrame(
-        [(n_train, held.count(), steps_for(n_train, epochs, batch_size, True),
+        [(n_train, held.count(), trainer.step,
           last["validate_accuracy"], last["validate_auc"])],
         "rows_trained bigint, rows_validated bigint, steps bigint, validate_accuracy double, "
         "validate_auc double")
@@ -220,12 +212,12 @@ def train_gru(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame
 def train_data_parallel(spark: SparkSession, data_dir: str, workers: int = 2, rounds: int = 5,
                         epochs_per_round: int = 20, store_dir: str | None = None) -> DataFrame:
     """ReLU 10-20 network, plain gradient descent, batch 1,024, trained by
-    ``workers`` partitions whose weights are averaged after every round."""
+    ``workers`` shards whose weights are averaged after every round."""
     store_dir = store_dir or job_dir(spark, "data-parallel")
     train, held = _tumor_split(spark, data_dir)
     spec = {"kind": "dnn", "features": 9, "classes": 2, "hidden": [10, 20], "init": "truncated_normal"}
     opts = TrainOptions(epochs=rounds * epochs_per_round, rounds=rounds, batch_size=1024,
-                        optimizer="sgd", rate=0.01, partitions=workers,
+                        optimizer="sgd", rate=0.01, shards=workers,
                         checkpoint_dir=os.path.join(store_dir, "checkpoints"))
     trainer = Trainer(spec, opts).fit(train, validation(held))
     rows = [(e["round"], e["rows"], e["validate_accuracy"]) for e in trainer.log]
@@ -234,11 +226,12 @@ def train_data_parallel(spark: SparkSession, data_dir: str, workers: int = 2, ro
 
 def train_dense_from_csv(spark: SparkSession, data_dir: str, folder: str = "raw/tumor/",
                          epochs: int = 100, store_dir: str | None = None,
-                         model_name: str = "tumor_dnn", version: int = 1) -> DataFrame:
+                         model_name: str = "tumor_dnn", version: int | None = None) -> DataFrame:
     """The default dense classifier trained straight from label-last CSV
     lines; empty fields take defaults (0.0, label 0), lines whose
     line_no is a multiple of 10 validate."""
     store_dir = store_dir or job_dir(spark, "dense-from-csv")
+    version = free_version(spark, store_dir, model_name, version)
     lines = text_lines.select_files(read_table(spark, data_dir, "source_lines"), folder, ".csv")
     parsed = text_lines.parse_dense_csv(lines, "label_last", 9, fill_empty=True)
     ok = parsed.where((F.col("status") == "ok") & F.col("label").isin(0.0, 1.0))
@@ -249,7 +242,7 @@ def train_dense_from_csv(spark: SparkSession, data_dir: str, folder: str = "raw/
     opts = TrainOptions(epochs=epochs, batch_size=64,
                         checkpoint_dir=os.path.join(store_dir, "checkpoints"))
     trainer = Trainer(spec, opts).fit(train, _both(validation(held), train_accuracy(train)))
-    write_metric_log(spark, trainer.log, f"{model_name}/csv", os.path.join(store_dir, "metric_events"))
+    write_metric_log(spark, trainer, f"{model_name}/csv", store_dir)
     export_model(spark, trainer, store_dir, model_name, version, "dnn", 9, 2)
     last = trainer.log[-1]
     return spark.createDataFrame(
@@ -260,13 +253,15 @@ def train_dense_from_csv(spark: SparkSession, data_dir: str, folder: str = "raw/
 # -------------------------------------------------------------- regression
 
 def train_queue_regressor(spark: SparkSession, data_dir: str, epochs: int = 200,
-                          batch_size: int = 1024, store_dir: str | None = None) -> DataFrame:
+                          batch_size: int = 1024, store_dir: str | None = None,
+                          model_name: str = "estate_dnn", version: int | None = None) -> DataFrame:
     """ReLU 128-32-8 with one linear output and squared loss on valuations.
 
     Features are standardised with the training rows' mean and deviation
     (computed by one aggregate and folded into the exported first layer).
     """
     store_dir = store_dir or job_dir(spark, "queue-regressor")
+    version = free_version(spark, store_dir, model_name, version)
     val = read_table(spark, data_dir, "valuations")
     ok = prepare.clean_dense(F.col("features"), 13) & F.col("target").isNotNull()
     clean = val.where(ok).select("example_id", "features", F.col("target").alias("label"))
@@ -285,7 +280,12 @@ def train_queue_regressor(spark: SparkSession, data_dir: str, epochs: int = 200,
     opts = TrainOptions(epochs=epochs, batch_size=batch_size, drop_last=True, loss="mse",
                         checkpoint_dir=os.path.join(store_dir, "checkpoints"))
     trainer = Trainer(spec, opts).fit(scaled(train))
-    write_metric_log(spark, trainer.log, "estate_dnn/queue", os.path.join(store_dir, "metric_events"))
+    write_metric_log(spark, trainer, f"{model_name}/queue", store_dir)
+    tensors = export_tensors(trainer.snapshot())
+    # The exported first layer takes raw features.
+    weights = tensors["layer0/weights"] / np.array(std)[:, None]
+    tensors |= {"layer0/weights": weights, "layer0/biases": tensors["layer0/biases"] - np.array(mean) @ weights}
+    models.write_version(spark, store_dir, model_name, version, "dnn_regression", 13, 1, tensors, trainer.spec["hidden"])
     mean_target = train.agg(F.avg("label")).collect()[0][0]
     pred = trainer.predict(scaled(held), ["label"])
     r = pred.agg(F.avg(F.pow(F.col("output") - F.col("label"), 2)).alias("mse"),
@@ -300,18 +300,19 @@ def train_queue_regressor(spark: SparkSession, data_dir: str, epochs: int = 200,
 
 def train_sparse_classifier(spark: SparkSession, data_dir: str, epochs: int = 10,
                             store_dir: str | None = None, model_name: str = "adult_sparse_dnn",
-                            version: int = 1) -> DataFrame:
+                            version: int | None = None) -> DataFrame:
     """The default sparse classifier: a summed first layer over id:value
     pairs, ReLU 128-32-8, Adagrad 0.01, batch 64. Resumes from the latest
     checkpoint in ``store_dir``; class 0 is positive for the AUC."""
     store_dir = store_dir or job_dir(spark, "sparse-classifier")
+    version = free_version(spark, store_dir, model_name, version)
     train, held, bad = _sparse_split(spark, data_dir)
     spec = {"kind": "sparse_dnn", "features": 124, "classes": 2, "hidden": [128, 32, 8]}
     opts = TrainOptions(epochs=epochs, batch_size=64,
                         checkpoint_dir=os.path.join(store_dir, "checkpoints"))
     trainer = Trainer(spec, opts).fit(train, _both(validation(held, positive=0),
                                                    train_accuracy(train, positive=0)))
-    write_metric_log(spark, trainer.log, f"{model_name}/train", os.path.join(store_dir, "metric_events"))
+    write_metric_log(spark, trainer, f"{model_name}/train", store_dir)
     export_model(spark, trainer, store_dir, model_name, version, "sparse_dnn", 124, 2, ("serving_default",))
     last = trainer.log[-1]
     return spark.createDataFrame(

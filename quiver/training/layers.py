@@ -19,7 +19,9 @@ def init_weights(rng, shape, scheme="glorot"):
         return rng.normal(0.0, 1.0, shape)
     if scheme == "truncated_normal":
         w = rng.normal(0.0, 0.1, shape)
-        return np.clip(w, -0.2, 0.2)
+        while (far := np.abs(w) > 0.2).any():
+            w[far] = rng.normal(0.0, 0.1, far.sum())
+        return w
     return rng.normal(0.0, np.sqrt(2.0 / (fan_in + fan_out)), shape)
 
 

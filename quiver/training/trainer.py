@@ -1,12 +1,12 @@
 """Data-parallel training of networks on Spark.
 
-Rows never leave the executors. Each round, the current weights (and the
-update rule's state) are broadcast; every partition trains on its own rows
-with mini-batch steps for a number of epochs, batches running across epoch
-ends; then the weights and state are averaged, weighted by each partition's
-row count, through a Spark aggregation keyed by parameter index (so the
-driver receives one value per parameter whatever the partition count).
-This is model averaging: with one partition it is exact mini-batch training.
+Rows never leave the executors. A hash of each row picks its shard, so that
+neither the cluster nor the order of the rows changes the result. A step takes
+one batch, of which every shard holds its share. In a round, each shard takes
+its steps from the same weights; then weights and state are averaged, weighted
+by the shards' rows, through a Spark aggregation keyed by parameter index (the
+driver receives one value per parameter whatever the shard count). With one
+shard this is exact mini-batch training.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,8 +109,7 @@ class TrainOptions:
     seed: int = 0
     loss: str = "xent"                 # or "mse"
     l2: float = 0.0
-    partitions: int | None = None      # default: by min_rows_per_partition
-    min_rows_per_partition: int = 20_000
+    shards: int = 4                    # a task holds the rows of one; take more for more data
     checkpoint_dir: str | None = None  # resume from / save to
     log_every_round: bool = True
     extra: dict = field(default_factory=dict)
@@ -150,26 +149,36 @@ def _n(data):
     return len(data[-1])
 
 
-def local_train(net, opt: Optimizer, data, spec, opts: TrainOptions, epoch0: int, epochs: int,
-                part_seed: int):
-    """Mini-batch steps over ``epochs`` passes of this partition's rows.
+def local_train(net, opt: Optimizer, data, opts: TrainOptions, steps: range, all_rows: int, shard: int):
+    """Take ``steps`` of the run on one shard of ``all_rows`` rows.
 
-    Batches run across epoch ends; with ``drop_last`` a short final batch is
-    skipped. Returns (steps taken, summed loss).
+    The batches of the run cut its epochs, one after the other, into equal
+    pieces; the shard's part of a batch is in proportion to its rows. Returns
+    the summed loss and the rows of every step.
     """
     n = _n(data)
-    rng = np.random.default_rng([opts.seed, part_seed, epoch0])
-    order = []
-    for e in range(epochs):
-        order.append(rng.permutation(n) if opts.shuffle else np.arange(n))
-    order = np.concatenate(order) if order else np.zeros(0, int)
+    rng = np.random.default_rng([opts.seed, shard, steps.start])
+    order = {}
+
+    def part(start: int, stop: int) -> np.ndarray:
+        pieces = []
+        for epoch in range(start // n, (stop - 1) // n + 1):
+            if epoch not in order:
+                order.clear()
+                own = np.random.default_rng([opts.seed, shard, epoch, 1])
+                order[epoch] = own.permutation(n) if opts.shuffle else np.arange(n)
+            pieces.append(order[epoch][max(0, start - epoch * n):stop - epoch * n])
+        return np.concatenate(pieces)
+
     loss_fn = squared_error if opts.loss == "mse" else softmax_xent
-    steps, total = 0, 0.0
-    B = opts.batch_size
-    nb = len(order) // B if opts.drop_last else -(-len(order) // B)
-    for s in range(nb):
-        idx = order[s * B:(s + 1) * B]
-        x, y = _take(data, idx)
+    losses, rows = np.zeros(len(steps)), np.zeros(len(steps))
+    for i, step in enumerate(steps):
+        start, stop = (min(s * opts.batch_size * n // all_rows, n * opts.epochs) for s in (step, step + 1))
+        if step == steps_for(all_rows, opts.epochs, opts.batch_size, False) - 1:
+            stop = n * opts.epochs
+        if start == stop:
+            continue
+        x, y = _take(data, part(start, stop))
         z = net.forward(x, True, rng)
         loss, g = loss_fn(z, y)
         net.backward(g)
@@ -180,9 +189,8 @@ def local_train(net, opt: Optimizer, data, spec, opts: TrainOptions, epoch0: int
                 if k.endswith("weights"):
                     grads[k] = grads[k] + opts.l2 * params[k]
         opt.step(get_params(net), grads)
-        steps += 1
-        total += loss
-    return steps, total
+        losses[i], rows[i] = loss * len(y), len(y)
+    return losses, rows
 
 
 class Trainer:
@@ -194,6 +202,7 @@ class Trainer:
         self.opt = Optimizer(opts.optimizer, opts.rate)
         self.opt.init_slots(get_params(self.net))
         self.round, self.step, self.log = 0, 0, []
+        self.losses: list[tuple] = []      # (step, wall time, loss) of every tenth step
 
     # -- state that moves between driver and executors
     def snapshot(self) -> dict:
@@ -207,82 +216,79 @@ class Trainer:
         self.opt.state = {k[2:]: np.array(v) for k, v in snap.items() if k.startswith("o:")}
 
     def fit(self, train: DataFrame, validate=None, on_round=None) -> "Trainer":
-        """Train on ``train`` (columns label and features, or ids and values)."""
+        """Train on ``train`` (columns label and features, or ids and values).
+
+        A run that its checkpoints show as finished takes no more steps and
+        is only validated.
+        """
         opts = self.opts
         cols = ["label"] + (["ids", "values"] if architectures.is_sparse(self.spec) else ["features"])
-        parts = opts.partitions
-        if not parts:
-            # Averaging many tiny shards slows learning; give each worker a
-            # worthwhile share, up to the cluster's parallelism.
-            rows = train.count()
-            parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism,
-                               rows // opts.min_rows_per_partition))
-        data = train.select(*cols).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        key = F.xxhash64(*train.columns)
+        data = (train.select(*cols, key.alias("_key")).repartition(opts.shards, "_key").sortWithinPartitions("_key")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        rows = data.count()
+        if not rows:
+            raise ValueError("no rows to train on")
+        steps = steps_for(rows, opts.epochs, opts.batch_size, opts.drop_last)
         rounds = opts.rounds or max(1, min(opts.epochs, 10))
-        per_round = [opts.epochs // rounds + (1 if r < opts.epochs % rounds else 0) for r in range(rounds)]
         if opts.checkpoint_dir:
             restored = checkpoints.restore_latest(train.sparkSession, opts.checkpoint_dir)
             if restored:
-                step, tensors = restored
-                meta = tensors.pop("_meta")
-                self.round, self.step, self.opt.t = int(meta[0]), int(meta[1]), int(meta[2])
+                tensors = restored[1]
+                self.round, self.step, self.opt.t = (int(v) for v in tensors.pop("_meta"))
                 self.restore(tensors)
-        ship_package(train.sparkSession)
-        sc = train.sparkSession.sparkContext
-        spec = self.spec
         while self.round < rounds:
-            e0 = sum(per_round[:self.round])
-            epochs = per_round[self.round]
-            snap = self.snapshot()
-            keys, shapes, vec = flatten(snap)
-            bc = sc.broadcast((spec, opts, keys, shapes, vec, self.opt.t, e0, epochs))
-
-            def work(batches, bc=bc):
-                import pyspark
-                sp, op, ks, sh, v, t, ep0, eps = bc.value
-                rows = _rows_from_batches(batches, sp)
-                if rows is None or _n(rows) == 0:
-                    return
-                net = architectures.build(sp, op.seed)
-                tr = Trainer.__new__(Trainer)
-                tr.net, tr.opt = net, Optimizer(op.optimizer, op.rate)
-                tr.restore(unflatten(ks, sh, v))
-                tr.opt.t = t
-                pid = pyspark.TaskContext.get().partitionId()
-                steps, loss = local_train(net, tr.opt, rows, sp, op, ep0, eps, pid)
-                _, _, out = flatten(tr.snapshot())
-                n = _n(rows)
-                idx = np.arange(len(out), dtype=np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([idx, [-1, -2, -3]])),
-                     pa.array(np.concatenate([out * n, [n, steps * n, loss]]))],
-                    names=["i", "v"])
-
-            sums = (data.mapInArrow(work, "i long, v double")
-                    .groupBy("i").agg(F.sum("v").alias("v")).collect())
-            tot = {r.i: r.v for r in sums}
-            n = tot.pop(-1)
-            steps = tot.pop(-2) / n
-            loss_sum = tot.pop(-3)
-            new = np.array([tot[i] for i in range(len(vec))]) / n
-            self.restore(unflatten(keys, shapes, new))
-            self.opt.t += int(round(steps))
-            self.round += 1
-            self.step += int(round(steps))
+            ahead = range(self.step, steps * (self.round + 1) // rounds)
+            loss = self._round(data, ahead, rows) if ahead else None
+            self.round, self.step = self.round + 1, ahead.stop
+            self.opt.t += len(ahead)
             if opts.checkpoint_dir:
                 cp = dict(self.snapshot())
                 cp["_meta"] = np.array([self.round, self.step, self.opt.t], dtype=np.float64)
                 checkpoints.save(train.sparkSession, opts.checkpoint_dir, self.round, cp)
-            entry = {"round": self.round, "step": self.step, "rows": int(n),
-                     "wall_time": time.time(), "loss": loss_sum / max(steps, 1) / parts}
-            if validate is not None:
-                entry.update(validate(self))
-            self.log.append(entry)
+            self._report(rows, loss, validate)
             if on_round:
-                on_round(self, entry)
+                on_round(self, self.log[-1])
+        if not self.log:
+            self._report(rows, None, validate)
         data.unpersist()
         return self
 
+    def _report(self, rows: int, loss: float | None, validate) -> None:
+        entry = {"round": self.round, "step": self.step, "rows": rows, "wall_time": time.time(), "loss": loss}
+        self.log.append(entry | (validate(self) if validate else {}))
+
+    def _round(self, data: DataFrame, steps: range, all_rows: int) -> float:
+        """Train all shards for ``steps`` and average them; returns the mean loss."""
+        ship_package(data.sparkSession)
+        keys, shapes, vec = flatten(self.snapshot())
+        sent = data.sparkSession.sparkContext.broadcast((self.spec, self.opts, keys, shapes, vec, self.opt.t))
+
+        def work(batches):
+            spec, opts, keys, shapes, vec, t = sent.value
+            rows = _rows_from_batches(batches, spec)
+            if rows is None or _n(rows) == 0:
+                return
+            part = Trainer.__new__(Trainer)
+            part.net, part.opt = architectures.build(spec, opts.seed), Optimizer(opts.optimizer, opts.rate)
+            part.restore(unflatten(keys, shapes, vec))
+            part.opt.t = t
+            losses, counts = local_train(part.net, part.opt, rows, opts, steps, all_rows,
+                                         TaskContext.get().partitionId())
+            out = np.concatenate([flatten(part.snapshot())[2] * (_n(rows) / all_rows), losses, counts])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(out))), pa.array(out)], names=["i", "v"])
+
+        sums = np.zeros(len(vec) + 2 * len(steps))
+        for r in data.mapInArrow(work, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).collect():
+            sums[r.i] = r.v
+        sent.destroy()
+        self.restore(unflatten(keys, shapes, sums[:len(vec)]))
+        losses, counts = sums[len(vec):].reshape(2, -1)
+        now = time.time()
+        self.losses += [(step + 1, now, loss / count) for step, loss, count in zip(steps, losses, counts)
+                        if (step + 1) % 10 == 0]
+        return float(losses.sum() / counts.sum())
+
     # -- scoring
     def predict(self, df: DataFrame, keep) -> DataFrame:
         """Add logits (and softmax, prediction) with the current weights."""
@@ -333,23 +339,9 @@ def predict(df: DataFrame, spec: dict, snap: dict, keep) -> DataFrame:
     return df.select(*cols).mapInArrow(run, f"{ddl}, {out_ddl}")
 
 
-def export_rows(model_name: str, version: int, snap: dict, chunk: int = 1024):
-    """Model-store rows (model_name, version, tensor, shape, offset, values)
-    for the trainable tensors and running statistics of a snapshot."""
-    rows = []
-    for k, v in sorted(snap.items()):
-        if k[:2] not in ("p:", "s:"):
-            continue
-        name = architectures.tensor_name(k[2:])
-        flat = np.ravel(v)
-        for off in range(0, max(len(flat), 1), chunk):
-            rows.append((model_name, int(version), name, [int(s) for s in np.shape(v)], off,
-                         [float(x) for x in flat[off:off + chunk]]))
-    return rows
-
-
-EXPORT_SCHEMA = ("model_name string, version bigint, tensor string, shape array<int>, "
-                 "offset bigint, values array<double>")
+def export_tensors(snap: dict) -> dict:
+    """Trainable tensors and running statistics of a snapshot, by their names in the model store."""
+    return {architectures.tensor_name(k[2:]): v for k, v in snap.items() if k[:2] in ("p:", "s:")}
 
 
 def steps_for(rows: int, epochs: int, batch_size: int, drop_last: bool) -> int:

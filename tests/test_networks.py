@@ -25,7 +25,18 @@ def test_dense_classifier_row(spark, sf001, tmp_path):
     assert r.steps == -(-r.rows_trained * 20 // 64)
     assert r.validate_auc >= 0.9
     with pytest.raises(ValueError):
-        networks.export_model(spark, None, str(tmp_path), "tumor_dnn", 1, "dnn", 9, 2)
+        networks.train_dense_classifier(spark, sf001, epochs=20, store_dir=str(tmp_path), version=1)
+    again = networks.train_dense_classifier(spark, sf001, epochs=20, store_dir=str(tmp_path)).first()
+    assert again == r
+    log = spark.read.parquet(f"{tmp_path}/metric_events").where("tag = 'loss'")
+    assert sorted(x.step for x in log.collect()) == list(range(10, r.steps + 1, 10))
+
+
+def test_regressor_exports_a_model_for_raw_features(spark, sf001, tmp_path):
+    r = networks.train_queue_regressor(spark, sf001, epochs=30, batch_size=64, store_dir=str(tmp_path)).first()
+    assert r.validate_mse < r.baseline_mse
+    tensors = {t.tensor: t for t in spark.read.parquet(f"{tmp_path}/model_tensors").where("offset = 0").collect()}
+    assert tensors["layer0/weights"].shape == [13, 128] and tensors["output/biases"].version == 1
 
 
 def test_data_parallel_rounds(spark, sf01, tmp_path):
