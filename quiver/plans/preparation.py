@@ -3,12 +3,15 @@ sparse layouts, epochs and batches, shuffles, splits and previews."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quiver.functions.arrays import one_hot
 from quiver.functions.text import float_text
 from quiver.operators import prepare
+from quiver.session import job_dir
 from quiver.sources.tables import read_table
 
 
@@ -138,8 +141,8 @@ def split_train_test(spark: SparkSession, data_dir: str, task: str = "flower",
                      fraction: float = 0.9, seed: int = 42,
                      output_dir: str | None = None) -> DataFrame:
     """Seeded shuffle, then exactly floor(n * fraction) train rows, the rest
-    test, each as a label-first CSV line. With ``output_dir`` the two sets
-    are also written as text files under ``train/`` and ``test/``."""
+    test, each as a label-first CSV line. The two sets are
+    also written to ``output_dir`` as text, in ``csv/split=train`` and ``csv/split=test``."""
     df = _task_examples(spark, data_dir, task).select("example_id", "features", "label")
     n = df.count()
     n_train = int(n * fraction)
@@ -148,9 +151,8 @@ def split_train_test(spark: SparkSession, data_dir: str, task: str = "flower",
         "example_id",
         F.when(F.col("rank") < n_train, "train").otherwise("test").alias("split"),
         prepare.csv_line(F.col("label"), F.col("features")).alias("csv_line"))
-    if output_dir:
-        out.select("split", "csv_line").write.partitionBy("split").mode(
-            "errorifexists").text(output_dir)
+    path = os.path.join(output_dir or job_dir(spark, "split-examples"), "csv")
+    out.select("split", "csv_line").write.partitionBy("split").text(path)
     return out
 
 
