@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -18,10 +17,6 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", "quiver-tests", shuffle_partitions=8,
                             conf={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="quiver-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
