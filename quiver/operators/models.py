@@ -106,6 +106,16 @@ def whole_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.flatten(F.transform("_c", lambda c: c["values"])).alias("values"))
 
 
+def tensor_rows(spark: SparkSession, data_dir: str, version, tensor: str, width: int) -> DataFrame:
+    """(id, w): the rows of a matrix with ``width`` columns, of the model in the manifest row ``version``."""
+    cells = read_table(spark, data_dir, "model_tensors").where(
+        (F.col("model_name") == version.model_name) & (F.col("version") == version.version)
+        & (F.col("tensor") == tensor)).dropDuplicates(["offset"]).select("offset", F.posexplode("values"))
+    at = F.col("offset").cast("bigint") + F.col("pos")
+    return cells.select(F.floor(at / width).alias("id"), (at % width).alias("j"), F.col("col").cast("double").alias("w")).groupBy(
+        "id").agg(F.transform(F.array_sort(F.collect_list(F.struct("j", "w"))), lambda c: c["w"]).alias("w"))
+
+
 @dataclass
 class Model:
     """One loaded model version."""

@@ -31,7 +31,8 @@ def _dense_matrix(col: pa.Array, width: int) -> np.ndarray:
     return flat.reshape(len(col), width)
 
 
-def _sparse_triples(ids: pa.Array, values: pa.Array):
+def sparse_triples(ids: pa.Array, values: pa.Array):
+    """Lists of ids and values as flat (row, id, value) arrays."""
     lengths = ids.value_lengths().to_numpy(zero_copy_only=False)
     rows = np.repeat(np.arange(len(ids)), lengths)
     flat_ids = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -88,7 +89,7 @@ def score_sparse(df: DataFrame, model: Model, keep: Sequence[str], ids: str = "i
     def run(batches):
         m = bc.value
         for b in batches:
-            rows, i, v = _sparse_triples(b.column(ids), b.column(values))
+            rows, i, v = sparse_triples(b.column(ids), b.column(values))
             z = sparse_logits(m, rows, i, v, b.num_rows)
             yield _outputs(b, keep, z)
 
@@ -149,7 +150,7 @@ def score_many(df: DataFrame, models: list[Model], keep: Sequence[str], kind: st
                     z = dense_logits(m, _dense_matrix(sub.column("features"), m.feature_size))
                 else:
                     sub = b
-                    rows, i, v = _sparse_triples(sub.column("ids"), sub.column("values"))
+                    rows, i, v = sparse_triples(sub.column("ids"), sub.column("values"))
                     z = sparse_logits(m, rows, i, v, sub.num_rows)
                 n = sub.num_rows
                 yield pa.RecordBatch.from_arrays(

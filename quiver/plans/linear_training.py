@@ -9,11 +9,14 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.operators import models, prepare
-from quiver.session import job_dir
+from quiver.operators.models import softmax_np, sparse_sum
+from quiver.operators.scoring import sparse_triples
+from quiver.session import job_dir, ship_package
 from quiver.sources.tables import read_table
 from quiver.training import checkpoints, full_batch
 from quiver.training.optimizers import OPTIMIZERS, Optimizer
@@ -129,43 +132,42 @@ def train_sparse_logistic(spark: SparkSession, data_dir: str, steps: int = 3, ra
                           feature_size: int = 124) -> DataFrame:
     """Logistic regression on sparse id:value rows by full-batch steps.
 
-    Each step joins the (example, id, value) pairs with the current weight
-    rows, sums the logits per example, and aggregates the gradient by id, so
-    only the rows of ids present in the data are ever touched.
+    Each step sends the weights to the tasks, which work out the residuals of
+    their rows and return a summed gradient row for each id they hold. Only
+    these partial sums are shuffled.
     """
+    ship_package(spark)
     k = 2
     ex = read_table(spark, data_dir, "sparse_examples").where(
         F.col("label").isin(0, 1) & (F.size("ids") == F.size("values"))
-        & F.forall("ids", lambda i: (i >= 0) & (i < feature_size)))
-    ex = ex.select("example_id", F.col("label").cast("int").alias("label"), "ids", "values").persist()
-    pairs = ex.select("example_id", F.explode(F.arrays_zip("ids", "values")).alias("p")).select(
-        "example_id", F.col("p.ids").alias("id"), F.col("p.values").cast("double").alias("v")).persist()
+        & F.forall("ids", lambda i: (i >= 0) & (i < feature_size))).select("label", "ids", "values").persist()
     n = ex.count()
-    W = np.zeros((feature_size, k))
-    b = np.zeros(k)
-    for _ in range(steps):
-        touched = np.nonzero(np.any(W != 0, axis=1))[0]
-        wdf = spark.createDataFrame([(int(i), float(W[i, 0]), float(W[i, 1])) for i in touched],
-                                    "id bigint, w0 double, w1 double")
-        partial = pairs.join(F.broadcast(wdf), "id").groupBy("example_id").agg(
-            F.sum(F.col("v") * F.col("w0")).alias("s0"), F.sum(F.col("v") * F.col("w1")).alias("s1"))
-        z = ex.join(partial, "example_id", "left").select(
-            "example_id", "label",
-            (F.coalesce("s0", F.lit(0.0)) + float(b[0])).alias("z0"),
-            (F.coalesce("s1", F.lit(0.0)) + float(b[1])).alias("z1"))
-        p1 = 1.0 / (1.0 + F.exp(F.col("z0") - F.col("z1")))
-        resid = z.select("example_id", (1.0 - p1 - F.when(F.col("label") == 0, 1.0).otherwise(0.0)).alias("r0"),
-                         (p1 - F.when(F.col("label") == 1, 1.0).otherwise(0.0)).alias("r1"))
-        gb = resid.agg(F.sum("r0"), F.sum("r1")).collect()[0]
-        gw = pairs.join(resid, "example_id").groupBy("id").agg(
-            F.sum(F.col("v") * F.col("r0")).alias("g0"), F.sum(F.col("v") * F.col("r1")).alias("g1"))
-        for r in gw.collect():
-            W[r.id, 0] -= rate * r.g0 / n
-            W[r.id, 1] -= rate * r.g1 / n
-        b = b - rate * np.array([gb[0], gb[1]]) / n
+    # The last row holds the biases.
+    params = np.zeros((feature_size + 1, k))
+    for _ in range(steps if n else 0):
+        sent = spark.sparkContext.broadcast(params)
+
+        def gradients(batches):
+            params = sent.value
+            total, seen = np.zeros_like(params), np.zeros(len(params), dtype=bool)
+            for b in batches:
+                rows, ids, values = sparse_triples(b.column("ids"), b.column("values"))
+                r = softmax_np(params[-1] + sparse_sum(params, rows, ids, values, b.num_rows))
+                r[np.arange(b.num_rows), b.column("label").to_numpy(zero_copy_only=False).astype(int)] -= 1
+                np.add.at(total, ids, values[:, None] * r[rows])
+                total[-1] += r.sum(axis=0)
+                seen[ids] = seen[-1] = True
+            at = np.nonzero(seen)[0]
+            yield pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, total[at].T)], names=["id", "g0", "g1"])
+
+        sums = ex.mapInArrow(gradients, "id long, g0 double, g1 double").groupBy("id").agg(
+            F.sum("g0").alias("g0"), F.sum("g1").alias("g1")).collect()
+        sent.destroy()
+        params = params.copy()
+        for r in sums:
+            params[r.id] -= rate * np.array([r.g0, r.g1]) / n
     ex.unpersist()
-    pairs.unpersist()
-    return spark.createDataFrame(full_batch.weight_rows(W, b), full_batch.WEIGHT_SCHEMA)
+    return spark.createDataFrame(full_batch.weight_rows(params[:-1], params[-1]), full_batch.WEIGHT_SCHEMA)
 
 
 def train_linear_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
