@@ -67,7 +67,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = (spark.sparkContext.getCheckpointDir() or "").removeprefix("file:")
     if not path:
         path = tempfile.mkdtemp(prefix="quiver-")
         spark.sparkContext.setCheckpointDir(path)
