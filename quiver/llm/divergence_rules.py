@@ -6,7 +6,7 @@ are compared with those of all texts in its language.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.llm.tables import held
@@ -23,9 +23,14 @@ CLASSES = (r"\p{Lu}", r"\p{Nd}", r"[.,;:!?'\"()-]", r"[^\p{L}\p{Nd}\s.,;:!?'\"()
 FEW = 40
 
 MIN_WORDS = 50
-# Jensen-Shannon distances (0 to 1) from which a text is unlike its language.
+# Jensen-Shannon distance (0 to 1) from which a text's characters are unlike its language.
 MAX_CHARACTER_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.5
+# Spreads above the median of its language from which a text's common words are unlike it.
+MAX_WORD_SPREADS = 3.0
+# Chance alone spreads the distances this much, also where a few texts happen to agree.
+LEAST_SPREAD = 0.015
+# Up to this many words, chance shapes the distance of common words and falls with the root of the length.
+STEADY_WORDS = 400
 
 
 def _long(column: Column) -> Column:
@@ -124,13 +129,31 @@ def language_references(counts: DataFrame) -> DataFrame:
         F.array(*(F.avg(F.get(c, F.lit(i))) for i in range(n))).alias(f"{c}_reference") for c, n in sizes.items()))
 
 
+def word_limits(measured: DataFrame, max_spreads: float = MAX_WORD_SPREADS) -> DataFrame:
+    """(lang, word_limit): the median of word_excess over all texts of
+    ``MIN_WORDS`` words or more, and ``max_spreads`` times their spread above it.
+
+    The spread is the median deviation from the median, scaled to the standard
+    deviation of normal values, so that outliers do not widen it. Texts are
+    counted by rounded excess first, which leaves some thousand rows a language.
+    """
+    counted = (measured.where(F.col("n_words") >= MIN_WORDS).groupBy("lang", F.round("word_excess", 3).alias("excess"))
+               .agg(F.count("*").alias("n")))
+    middle = F.percentile("excess", F.lit(0.5), F.col("n")).over(Window.partitionBy("lang"))
+    spread = 1.4826 * F.percentile(F.abs(F.col("excess") - F.col("middle")), F.lit(0.5), F.col("n"))
+    return counted.withColumn("middle", middle).groupBy("lang").agg(
+        (F.first("middle") + max_spreads * F.greatest(spread, F.lit(LEAST_SPREAD))).alias("word_limit"))
+
+
 def check_divergence(docs: DataFrame, max_character_distance: float = MAX_CHARACTER_DISTANCE,
-                     max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
+                     max_word_spreads: float = MAX_WORD_SPREADS) -> DataFrame:
     """One row per document: its counts, both distances, base_failed and kept.
 
     ``base_failed`` marks texts under ``MIN_WORDS`` words, and those with over
     half their words in repeated three-word windows. Others are kept if both
-    histograms are near enough to those of their language. The length guard
+    histograms are near enough to those of their language. Most words of any
+    text are not common ones, so even a text without them is not far away; the
+    limit therefore follows the distances within each language. The length guard
     comes first: a shorter text has too few characters and words to compare.
     Null texts count as empty. A null lang is a language of its own.
     """
@@ -140,8 +163,12 @@ def check_divergence(docs: DataFrame, max_character_distance: float = MAX_CHARAC
     measured = joined.withColumns({
         "character_distance": distance(F.col("characters"), F.col("characters_reference")),
         "word_distance": distance(F.col("common_words"), F.col("common_words_reference"))})
+    measured = measured.withColumn(
+        "word_excess", F.col("word_distance") * F.sqrt(F.least(F.col("n_words"), F.lit(STEADY_WORDS)) / STEADY_WORDS))
+    limits = word_limits(measured, max_word_spreads).withColumnRenamed("lang", "_limit_lang")
+    measured = measured.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("_limit_lang")), "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    near = (F.col("character_distance") <= max_character_distance) & (F.col("word_distance") <= max_word_distance)
+    near = (F.col("character_distance") <= max_character_distance) & (F.col("word_excess") <= F.col("word_limit"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & F.coalesce(near, F.lit(True))).alias("kept"), "character_distance", "word_distance")

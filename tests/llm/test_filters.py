@@ -71,6 +71,24 @@ def test_distance_is_jensen_shannon(spark):
     assert got[0] == pytest.approx(math.sqrt((part(p) + part(q)) / 2)) and got[1] == pytest.approx(0)
 
 
+def test_texts_in_a_wrong_language_or_without_common_words_are_dropped(spark):
+    made = np.random.default_rng(7)
+    common = {"en": "the of and to in is that".split(), "de": "die der und den das zu".split()}
+
+    def text(lang, n, share=0.15):  # made-up words between real common ones
+        return " ".join(made.choice(common[lang]) if made.random() < share else made.choice(WORDS) for _ in range(n))
+
+    clean = [(text(lang, int(made.integers(60, 900))), lang) for lang in common for _ in range(100)]
+    clean += [(text("en", 90), None), (text("en", 200), None), (text("en", 300), "fr")]
+    unlike = [(text(lang, 300, share), other) for lang, other, share in
+              (("de", "en", 0.15), ("en", "de", 0.15), ("en", "en", 0), ("de", "de", 0)) for _ in range(4)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(clean + unlike)], "doc_id bigint, text string, lang string")
+    kept = [r.kept for r in sorted(divergence_rules.check_divergence(docs).collect())]
+    clean, unlike = kept[:len(clean)], kept[len(clean):]
+    assert not any(unlike)
+    assert sum(clean) >= 0.98 * len(clean) and all(clean[-3:])
+
+
 def accuracy(spark, data, scores, label):
     joined = scores.join(spark.read.parquet(data + "/labels.parquet"), "doc_id").where(f"held_out and {label} is not null")
     assert scores.where("score is null or score < 0 or score > 1 or predicted <> int(score >= 0.5)").isEmpty()
