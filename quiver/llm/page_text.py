@@ -26,12 +26,20 @@ PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 ROOTS = {"article", "main"}
 # Elements that never hold main text.
 AWAY = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "fieldset"}
-# Words in class, id or role that mark menus, adverts, notices, sidebars and reader comments.
-AWAY_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
-              "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "dialog", "disqus",
-              "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "overlay", "pager",
-              "pagination", "popup", "promo", "recommended", "related", "replies", "share", "sharing", "sidebar", "social",
-              "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Whole names in class, id or role, with - for _, that mark menus, adverts, notices, sidebars and reader comments.
+COMMENT_NAMES = {"comment", "comments", "comment-body", "comment-content", "comment-form", "comment-list", "comment-respond",
+                 "comment-section", "comments-area", "comments-section"}
+AWAY_NAMES = COMMENT_NAMES | set("""
+    ad ads advert adverts advertisement adsbygoogle ad-banner ad-container ad-slot ad-unit ad-wrapper banner
+    breadcrumb breadcrumbs complementary consent contentinfo cookie cookies cookie-banner cookie-bar cookie-consent
+    cookie-notice copyright dialog disqus disqus-thread footer footer-menu footer-widgets main-footer page-footer
+    site-footer menu footer-nav main-menu mobile-menu nav-menu primary-menu side-menu top-menu modal nav navbar
+    navigation main-nav main-navigation nav-bar nav-links post-navigation site-nav site-navigation newsletter
+    newsletter-signup notice overlay pager pagination popup promo recommended related related-articles
+    related-content related-posts replies share share-buttons sharing sidebar left-sidebar right-sidebar side-bar
+    sidebar-widget social social-icons social-links social-media social-share sponsor sponsored subscribe
+    subscribe-form toolbar widget widget-area""".split())
+HEADER_NAMES = {"header", "main-header", "page-header", "site-header"}
 # Elements that end when one of the same kind begins.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
@@ -43,23 +51,37 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true""",
 
 
 class Element:
-    __slots__ = ("tag", "parent", "away", "in_root", "begin", "end")
+    __slots__ = ("tag", "parent", "away", "named", "in_root", "begin", "end")
 
-    def __init__(self, tag: str, parent: Element | None, away: bool, begin: int) -> None:
+    def __init__(self, tag: str, parent: Element | None, attributes: str, begin: int) -> None:
         self.tag, self.parent, self.begin, self.end = tag, parent, begin, begin
-        self.away = away or parent is not None and parent.away
-        self.in_root = tag in ROOTS or parent is not None and parent.in_root
+        inside = parent is not None and parent.in_root
+        self.in_root = tag in ROOTS or inside
+        self.away, self.named = _marks(tag, attributes, inside)
 
 
-def _is_away(tag: str, attributes: str, inside: bool) -> bool:
+def _marks(tag: str, attributes: str, inside: bool) -> tuple[bool, bool]:
+    """Whether an element is boilerplate by itself, and whether a name says that it is."""
     if tag in AWAY or tag == "header" and not inside:
-        return True
+        return True, False
     if not attributes or tag in ("html", "body"):
-        return False
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
+        return False, False
+    names = {w for m in NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
     if tag in ROOTS:
-        return "comment" in words or "comments" in words
-    return bool(words & AWAY_NAMES) or not inside and "header" in words or HIDDEN.search(attributes) is not None
+        return not names.isdisjoint(COMMENT_NAMES), False
+    named = not names.isdisjoint(AWAY_NAMES) or not inside and not names.isdisjoint(HEADER_NAMES)
+    return HIDDEN.search(NAMES.sub("", attributes)) is not None, named
+
+
+def _settle(elements: list[Element]) -> None:
+    """Pass boilerplate down to all inside it. A name does not count on what
+    holds an article: it describes the layout there. Reader comments are no articles."""
+    holders = set()
+    for e in reversed(elements):
+        if e.parent and (e in holders or e.tag in ROOTS and not e.away):
+            holders.add(e.parent)
+    for e in elements:
+        e.away = e.away or e.named and e not in holders or e.parent is not None and e.parent.away
 
 
 def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
@@ -68,7 +90,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     Inline markup joins its text to the block around it, a <br> is white
     space. Unclosed and stray tags are taken as browsers take them.
     """
-    top = Element("html", None, False, 0)
+    top = Element("html", None, "", 0)
     elements, blocks, text = [top], [], []
     current, skip = top, None
 
@@ -123,11 +145,12 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
                 close(current.parent)
         if token[3].endswith("/"):
             continue
-        current = Element(tag, current, _is_away(tag, token[3], current.in_root), len(blocks))
+        current = Element(tag, current, token[3], len(blocks))
         elements.append(current)
     flush()
     close(top)
     top.end = len(blocks)
+    _settle(elements)
     return elements, blocks
 
 

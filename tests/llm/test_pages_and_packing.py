@@ -65,6 +65,14 @@ def test_main_text_of_one_page():
     assert main_text("<div>a</div><div id=sidebar>b</div>c<!-- open") == "a\nc"
 
 
+def test_names_of_the_layout_do_not_hide_the_article():
+    for name in ("with-sidebar", "sidebar", "widget", "a hidden b", "site-header"):
+        assert main_text(f'<div class="{name}"><div><article><p>Text</p></article></div></div>') == "Text"
+    assert main_text('<main><div class="elementor-widget"><p>Text</p></div><div class="x widget">No</div></main>') == "Text"
+    comments = '<div id="comments"><article class="comment-body"><p>First!</p></article></div>'
+    assert main_text(f"<article><p>Text</p>{comments}</article><div class=site_footer>No</div>") == "Text"
+
+
 def test_site_templates_are_removed(spark):
     rows = [(i, f"http://Site.example/{i}", f"<div>Own text {i}</div><div><p>Read our terms</p></div>") for i in range(20)]
     rows += [(i, f"http://other{i}.example/", "<div>x</div><div><p>Read our terms</p></div>") for i in range(20, 23)]
