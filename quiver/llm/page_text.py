@@ -46,6 +46,8 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
+# End tags of elements whose content is not split into tags: code may hold a < of its own.
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -92,7 +94,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """
     top = Element("html", None, "", 0)
     elements, blocks, text = [top], [], []
-    current, skip = top, None
+    current, place = top, 0
 
     def flush() -> None:
         if text:
@@ -107,12 +109,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             current.end = len(blocks)
             current = current.parent
 
-    for token in TOKEN.finditer(html):
-        tag = token[2]
-        if skip:
-            if tag and token[1] and tag.lower() == skip:
-                skip = None
-            continue
+    while token := TOKEN.match(html, place):
+        tag, place = token[2], token.end()
         if tag is None:
             piece = token[0]
             if not piece.startswith(("<!", "<?")):
@@ -126,7 +124,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             continue
         if tag in RAW:
             if not token[1] and not token[3].endswith("/"):
-                skip = tag
+                end = RAW_ENDS[tag].search(html, place)
+                place = end.start() if end else len(html)
             continue
         flush()
         if tag in VOID:

@@ -73,6 +73,12 @@ def test_names_of_the_layout_do_not_hide_the_article():
     assert main_text(f"<article><p>Text</p>{comments}</article><div class=site_footer>No</div>") == "Text"
 
 
+def test_code_in_scripts_does_not_swallow_the_page():
+    for code in ("for(i=0;i<n;i++){x()}", "if(a<b)t='it", 'x="<p>";y<z&&"', "<!-- a<b"):
+        assert main_text(f"<p>One</p><script>{code}</script ><p>Two</p><SCRIPT>1</SCRIPT><p>Three</p>") == "One\nTwo\nThree"
+    assert main_text("<style>a<b{}</styles></style>x<title>a <b</title>y<script>never closed<p>z</p>") == "xy"
+
+
 def test_site_templates_are_removed(spark):
     rows = [(i, f"http://Site.example/{i}", f"<div>Own text {i}</div><div><p>Read our terms</p></div>") for i in range(20)]
     rows += [(i, f"http://other{i}.example/", "<div>x</div><div><p>Read our terms</p></div>") for i in range(20, 23)]
