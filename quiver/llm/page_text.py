@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from quiver.llm.tables import held, join_held, prepared
 
-# A subtree belongs to the template if it is on this many pages of a host, and on this share of them.
+# A subtree belongs to the template if it stands beside this many different texts of a host, however large.
 MIN_PAGES = 8
-MIN_SHARE = 0.1
 
 RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "math", "object"}
 VOID = {"hr", "br", "img", "input", "meta", "link", "wbr", "source", "col", "area", "base", "embed", "track", "param"}
@@ -23,6 +22,8 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "label", "picture"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
+# Short parts of lists and tables, which are often equal by chance.
+ITEMS = {"li", "dt", "dd", "tr", "td", "th", "caption", "figcaption"}
 ROOTS = {"article", "main"}
 # Elements that never hold main text.
 AWAY = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "fieldset"}
@@ -154,21 +155,33 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
 
 
 def _may_be_template(element: Element) -> bool:
-    """Prose inside an article is never a template: articles are reprinted."""
-    return element.tag not in ROOTS | {"html", "body"} and not (element.in_root and element.tag in PROSE)
+    """Prose and single items inside an article are never a template: articles are reprinted, and items recur."""
+    return element.tag not in ROOTS | {"html", "body"} and not (element.in_root and element.tag in PROSE | ITEMS)
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
 def _hash(element: Element, blocks: list[tuple[Element, str]]) -> int:
     parts = [element.tag]
     for holder, text in blocks[element.begin:element.end]:
         parts += (holder.tag, text)
-    return xxhash.xxh3_64_intdigest("\n".join(parts)) - (1 << 63)
+    return _digest("\n".join(parts))
+
+
+def _joined(elements: list[Element], blocks: list[tuple[Element, str]], gone: Collection[int] = ()) -> str:
+    kept = [(e.in_root, text) for i, (e, text) in enumerate(blocks) if not e.away and i not in gone]
+    rooted = any(e.in_root and not e.away for e in elements)
+    return "\n".join(text for in_root, text in kept if in_root or not rooted)
 
 
-def subtrees(html: str) -> list[int]:
-    """Distinct hashes of the element subtrees with text that a template could hold."""
+def subtrees(html: str) -> tuple[int, list[int]]:
+    """Hash of the page's main text, and distinct hashes of the element
+    subtrees with text that a template could hold."""
     elements, blocks = parse(html)
-    return list({_hash(e, blocks) for e in elements if e.end > e.begin and _may_be_template(e)})
+    return _digest(_joined(elements, blocks)), list({
+        _hash(e, blocks) for e in elements if e.end > e.begin and _may_be_template(e)})
 
 
 def main_text(html: str, templates: Collection[int] = ()) -> str:
@@ -181,37 +194,47 @@ def main_text(html: str, templates: Collection[int] = ()) -> str:
         for e in elements:
             if e.end > e.begin and _may_be_template(e) and _hash(e, blocks) in known:
                 gone.update(range(e.begin, e.end))
-    kept = [(e.in_root, text) for i, (e, text) in enumerate(blocks) if not e.away and i not in gone]
-    rooted = any(e.in_root and not e.away for e in elements)
-    return "\n".join(text for in_root, text in kept if in_root or not rooted)
+    return _joined(elements, blocks, gone)
 
 
-def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def page_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """(_page, _templates): the template subtrees that each page holds, for
+    ``pages`` with columns _page, _host and html.
+
+    A large host may have many templates, so each page gets only its own.
+    """
+    @F.arrow_udf("struct<text: bigint, hashes: array<bigint>>")
+    def parts(html: pa.Array) -> pa.Array:
+        text, hashes = zip(*(subtrees(x.as_py() or "") for x in html)) if len(html) else ((), ())
+        return pa.StructArray.from_arrays([pa.array(text, pa.int64()), pa.array(hashes, pa.list_(pa.int64()))], ["text", "hashes"])
+
+    parsed = held(pages.where("_host <> ''").select("_page", "_host", parts("html").alias("parts"))
+                  .select("_page", "_host", "parts.*"), "page-subtrees")
+    single = parsed.select("_page", "_host", "text", F.explode("hashes").alias("hash"))
+    # Copies of a text are one text: what recurs only with them is part of it.
+    recurring = held(single.select("_host", "hash", "text").distinct().groupBy("_host", "hash")
+                     .agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).drop("n"), "site-templates")
+    found = join_held(single.drop("text"), recurring, ["_host", "hash"], "inner", ("_host",))
+    return held(found.groupBy("_page").agg(F.sort_array(F.collect_set("hash")).alias("_templates")), "page-templates")
+
+
+def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``pages`` with column text, the main text of column html.
 
-    Element subtrees are hashed and counted per host of the url. Those on at
-    least ``min_pages`` pages and ``min_share`` of the host's pages are its
-    template and are deleted. A host has few of them, as its pages hold few
-    subtrees each. Pages without a host have no template. Null or empty html
-    has an empty text. Repeated rows count as pages of their own.
+    Element subtrees are hashed and counted per host of the url. Those that
+    stand beside at least ``min_pages`` different texts are the host's template
+    and are deleted, whatever the number of its pages. Pages without a host have
+    no template. Null or empty html has an empty text. Pages with equal texts
+    count once.
     """
     prepared(pages.sparkSession)
 
-    @F.arrow_udf("array<bigint>")
-    def hashes(html: pa.Array) -> pa.Array:
-        return pa.array([subtrees(x.as_py() or "") for x in html], pa.list_(pa.int64()))
-
     @F.arrow_udf("string")
     def texts(html: pa.Array, templates: pa.Array) -> pa.Array:
         return pa.array([main_text(x.as_py() or "", t.as_py() or ()) for x, t in zip(html, templates)], pa.string())
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url"), F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#:]+)", 1))
-    named = pages.select(host.alias("_host"), "html").where("_host <> ''")
-    sizes = named.groupBy("_host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= min_pages)
-    counts = (named.select("_host", F.explode(hashes("html")).alias("hash")).groupBy("_host", "hash")
-              .agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
-    templates = held(counts.join(sizes, "_host").where(F.col("n") >= min_share * F.col("n_pages"))
-                     .groupBy("_host").agg(F.sort_array(F.collect_list("hash")).alias("_templates")), "site-templates")
-    joined = join_held(pages.withColumn("_host", host), templates, ["_host"], "left")
+    named = pages.withColumn("_host", host).withColumn("_page", F.xxhash64("_host", "html"))
+    joined = join_held(named, page_templates(named, min_pages), ["_page"], "left")
     others = [F.col(f"`{c}`") for c in pages.columns if c != "text"]
     return joined.select(*others, texts("html", "_templates").alias("text"))

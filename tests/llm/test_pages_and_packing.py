@@ -89,6 +89,18 @@ def test_site_templates_are_removed(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).collect() == []
 
 
+def test_a_large_host_has_templates_too(spark):
+    box = "<div><p>Read our terms</p></div>"
+    story = "<article><div><p>The same story</p></div><ul><li>yes</li><li>{}</li></ul></article>"
+    rows = [(i, f"http://hot.example/{i}", f"<article><p>Own text {i}</p>{box if i % 50 == 0 else ''}</article>") for i in range(1000)]
+    rows += [(1000 + i, f"http://hot.example/{i}", f"<div>Page {i}</div>{box}") for i in range(3)]
+    rows += [(2000 + i, f"http://hot.example/copy{i}", story.format("no")) for i in range(20)]
+    rows += [(3000 + i, f"http://hot.example/{i}", f"<article><ul><li>yes</li><li>{i}</li></ul></article>") for i in range(20)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(got[i] == f"Own text {i}" for i in range(1000)) and got[1002] == "Page 2"
+    assert got[2000] == "The same story\nyes\nno" and got[3005] == "yes\n5"
+
+
 def test_packing_keeps_every_word_and_no_conflict(spark):
     rows = [(i, i * 37 % 190, "hot" if i % 3 else f"s{i}", i % 11 if i % 2 else None) for i in range(400)]
     rows += [(1000, 1050, None, 5), (1001, 0, "hot", 5), (1002, None, None, None), (None, 30, "s", None)]
