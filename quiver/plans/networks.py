@@ -212,7 +212,7 @@ def train_gru(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame
 def train_data_parallel(spark: SparkSession, data_dir: str, workers: int = 2, rounds: int = 5,
                         epochs_per_round: int = 20, store_dir: str | None = None) -> DataFrame:
     """ReLU 10-20 network, plain gradient descent, batch 1,024, trained by
-    ``workers`` shards whose weights are averaged after every round."""
+    ``workers`` shards (more for large data) whose weights are averaged after every round."""
     store_dir = store_dir or job_dir(spark, "data-parallel")
     train, held = _tumor_split(spark, data_dir)
     spec = {"kind": "dnn", "features": 9, "classes": 2, "hidden": [10, 20], "init": "truncated_normal"}

@@ -6,7 +6,8 @@ one batch, of which every shard holds its share. In a round, each shard takes
 its steps from the same weights; then weights and state are averaged, weighted
 by the shards' rows, through a Spark aggregation keyed by parameter index (the
 driver receives one value per parameter whatever the shard count). With one
-shard this is exact mini-batch training.
+shard this is exact mini-batch training. A task holds the rows of its shard, so
+the number of shards grows with the data.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from quiver.training.layers import walk
 from quiver.training.optimizers import Optimizer
 
 
+# Numbers (features, or ids and values) that a shard holds on average at most.
+SHARD_VALUES = 8_000_000
+
+
 # ------------------------------------------------------------ parameter sets
 
 def get_params(net) -> dict:
@@ -109,7 +114,7 @@ class TrainOptions:
     seed: int = 0
     loss: str = "xent"                 # or "mse"
     l2: float = 0.0
-    shards: int = 4                    # a task holds the rows of one; take more for more data
+    shards: int = 4                    # at least; larger data gets more
     checkpoint_dir: str | None = None  # resume from / save to
     log_every_round: bool = True
     extra: dict = field(default_factory=dict)
@@ -135,6 +140,13 @@ def _rows_from_batches(batches, spec):
     return ("dense", x, label)
 
 
+def shards_for(train: DataFrame, least: int) -> int:
+    """``least`` shards, or as many as keep each near ``SHARD_VALUES`` numbers."""
+    lists = [c for c in ("features", "ids", "values") if c in train.columns]
+    values = train.agg(F.sum(sum((F.size(c) for c in lists), F.lit(1)).cast("bigint"))).first()[0] or 0
+    return max(least, math.ceil(values / SHARD_VALUES))
+
+
 def _take(data, idx):
     if data[0] == "dense":
         return data[1][idx], data[2][idx]
@@ -224,7 +236,8 @@ class Trainer:
         opts = self.opts
         cols = ["label"] + (["ids", "values"] if architectures.is_sparse(self.spec) else ["features"])
         key = F.xxhash64(*train.columns)
-        data = (train.select(*cols, key.alias("_key")).repartition(opts.shards, "_key").sortWithinPartitions("_key")
+        shards = shards_for(train.select(*cols), opts.shards)
+        data = (train.select(*cols, key.alias("_key")).repartition(shards, "_key").sortWithinPartitions("_key")
                 .persist(StorageLevel.MEMORY_AND_DISK))
         rows = data.count()
         if not rows:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quiver.plans import networks
+from quiver.training import trainer
 
 
 def _acc_and_majority(spark, data_dir, pred):
@@ -44,3 +45,19 @@ def test_data_parallel_rounds(spark, sf01, tmp_path):
     assert [r.round for r in rows] == [1, 2, 3, 4, 5]
     assert len({r.rows_seen for r in rows}) == 1
     assert rows[-1].validate_accuracy >= 0.64
+
+
+def test_larger_data_is_trained_in_more_shards(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id", "id % 2 AS label", "array(double(id % 2), double(id % 7) / 7) AS features")
+    tasks, average = [], trainer.Trainer._round
+
+    def noted(self, data, steps, all_rows):
+        tasks.append([r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect()])
+        return average(self, data, steps, all_rows)
+
+    monkeypatch.setattr(trainer.Trainer, "_round", noted)
+    monkeypatch.setattr(trainer, "SHARD_VALUES", 900)
+    spec = {"kind": "dnn", "features": 2, "hidden": [4], "classes": 2}
+    fitted = trainer.Trainer(spec, trainer.TrainOptions(epochs=10, rounds=2, rate=0.1)).fit(rows)
+    assert len(tasks[0]) == 10 and max(tasks[0]) < 400 and sum(tasks[0]) == 3000
+    assert fitted.predict(rows, ["label"]).where("prediction = label").count() > 2900
