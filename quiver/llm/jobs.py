@@ -42,10 +42,13 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences; equal texts never share one."""
+    """All documents packed into training sequences; near duplicates never share one."""
     docs = read_table(spark, data_dir, "documents")
-    same = F.xxhash64(F.lower(F.trim("text")))
-    return packing.pack_documents(docs, packing.n_words(F.col("text")), same)
+    groups = simhash_groups.near_duplicate_groups(docs.select("doc_id", F.lower("text").alias("text")), shingle=3, max_bits=2)
+    # One row for each doc_id, so that the join repeats no document.
+    clusters = groups.groupBy("doc_id").agg(F.min("component_id").alias("_cluster"))
+    same = F.when(F.col("text").isNotNull(), F.coalesce("_cluster", F.xxhash64(F.lower(F.trim("text")))))
+    return packing.pack_documents(docs.join(clusters, "doc_id", "left"), packing.n_words(F.col("text")), same)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from quiver.llm import jobs, packing, web_archives
+from quiver.llm import jobs, packing, simhash_groups, web_archives
 from quiver.llm.page_text import extract_text, main_text
 
 PAGES = "page_id bigint, url string, html string"
@@ -120,6 +120,20 @@ def test_packing_keeps_every_word_and_no_conflict(spark):
     assert len({b.sequence_id for b in bins}) == len(bins)
 
 
+def test_near_duplicates_never_share_a_sequence(spark, tmp_path):
+    # Made-up texts: 30 copies of one, each with another last word, and 30 different ones.
+    same = " ".join(f"w{i}" for i in range(600))
+    rows = [(i, f"{same} end{i}", f"s{i}") for i in range(30)]
+    rows += [(100 + i, " ".join(f"v{i}x{k}" for k in range(100)), f"t{i}") for i in range(30)] + [(None, "a b", "s"), (200, None, "s")]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    groups = {r.doc_id: r.component_id for r in simhash_groups.near_duplicate_groups(docs).collect()}
+    assert len({groups[i] for i in range(30)}) < 15
+    bins = [r.doc_ids for r in jobs.packed_sequences(spark, str(tmp_path)).collect()]
+    assert {i for b in bins for i in b} == {r[0] for r in rows}
+    assert all(len({groups[i] for i in b if i is not None and i < 200}) == sum(i is not None and i < 200 for i in b) for b in bins)
+
+
 def test_a_piece_goes_to_the_tightest_free_bin():
     bins = packing.Bins(per_source=1)
     assert [bins.place(n, s, c, 10) for n, s, c in ((7, 1, 1), (6, 2, 2), (5, 3, 3))] == [0, 1, 2]
