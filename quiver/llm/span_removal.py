@@ -2,8 +2,9 @@
 
 A window is a byte string of fixed length inside one text. The result is
 whether each window also starts elsewhere, which a suffix array would tell by
-comparing neighbours. A full suffix array has a row for every byte, so windows
-are settled in two steps, and only the second one orders suffixes:
+comparing neighbours. No suffix array is built and nothing is sorted: grouping by hashes
+replaces the order of suffixes, as only equality counts. Windows are settled in
+two steps:
 
 1. Content anchors. Every window names its smallest fixed-length substring as
    its anchor. Equal windows have equal anchors, and neighbouring windows share
@@ -11,10 +12,10 @@ are settled in two steps, and only the second one orders suffixes:
    of anchors with equal surroundings are repeated.
 2. Difference covers, for the windows that are left. Two equal windows, moved
    by the same few bytes, both reach a place of the cover. So the prefixes
-   from the cover's places are named and sorted first, and only windows next
-   to a repeated name go on to the next, denser cover. With the last cover
-   every remaining window is named by all its bytes, and equal neighbours in
-   the order of names are repeated.
+   from the cover's places are named by their hashes and counted first, and
+   only windows next to a repeated name go on to the next, denser cover. With
+   the last cover every remaining window is named by the hash of all its bytes,
+   and those whose name occurs twice or more are repeated.
 """
 
 from __future__ import annotations
