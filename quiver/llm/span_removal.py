@@ -2,9 +2,9 @@
 
 A window is a byte string of fixed length inside one text. The result is
 whether each window also starts elsewhere, which a suffix array would tell by
-comparing neighbours. No suffix array is built and nothing is sorted: grouping by hashes
-replaces the order of suffixes, as only equality counts. Windows are settled in
-two steps:
+comparing neighbours. No suffix array is built and nothing is sorted: grouping
+by hashes replaces the order of suffixes, as only equality counts. Windows are
+settled in two steps:
 
 1. Content anchors. Every window names its smallest fixed-length substring as
    its anchor. Equal windows have equal anchors, and neighbouring windows share
