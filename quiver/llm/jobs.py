@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.llm import (
-    benchmark_overlap, divergence_rules, line_index, packing, page_text, quality_model, simhash_groups, span_removal, toxicity,
-    web_archives,
+    benchmark_overlap, divergence_rules, line_index, middle_filling, packing, page_text, quality_model, simhash_groups,
+    span_removal, toxicity, web_archives,
 )
 from quiver.llm.labelled import fold
 from quiver.sources.tables import read_table
@@ -86,3 +86,11 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     kept = span_removal.remove_repeated_spans(docs)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filled_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts rearranged to train filling in the middle, with hashes of the outputs and of the texts rebuilt from them."""
+    made = middle_filling.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    text = middle_filling.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(text, 256).alias("restored_sha256"))
