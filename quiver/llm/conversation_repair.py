@@ -29,7 +29,7 @@ from quiver.operators.ranking import dense_rank0
 
 SPACES = " \t\n\x0b\x0c\r"
 # Turns that are repaired at a time.
-BLOCK = 128
+BLOCK = 64
 DELETE, RENAME, INSERT, KEEP_TRUNCATED = 2, 1, 5, 5
 # States of a repaired conversation: nothing yet, or the role of its last turn.
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -37,8 +37,8 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 NEXT = (USER, USER, ASSISTANT, USER)
 ROLES = {USER: "user", ASSISTANT: "assistant"}
 KEPT = {(START, "s"): SYSTEM, (START, "u"): USER, (SYSTEM, "u"): USER, (USER, "a"): ASSISTANT, (ASSISTANT, "u"): USER}
-# More than the costs from two states to the end can differ by.
-WRONG_STATE = 100
+# The most that the costs from two states to the end differ by: two turns are inserted.
+WRONG_STATE = 2 * INSERT
 
 
 class Arc(NamedTuple):
@@ -291,7 +291,7 @@ def repair_conversations(turns: DataFrame, block: int = BLOCK) -> Repair:
     kind = dict(turns.dtypes)["conv_id"]
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     rows = turns.select(_key(F.col("conv_id")).alias("conversation"), "turn", role.alias("role"), text.alias("text"),
-                        F.md5(F.concat(F.length(role).cast("string"), F.lit(":"), role, text)).alias("same"))
+                        F.unhex(F.md5(F.concat(F.length(role).cast("string"), F.lit(":"), role, text))).alias("same"))
     marked = held(_marked(rows), "marked-turns")
     blocks = held(_blocks(marked, block), "turn-blocks")
     edits = held(_edits(blocks, block), "edits")
