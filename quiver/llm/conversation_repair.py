@@ -202,9 +202,9 @@ def _single_edits(blocks: Iterable[dict], size: int) -> Iterator[tuple]:
             yield row["conversation"], row["step"] + i, edit, place, ROLES[state] if edit in "IR" else None, cost
 
 
-def _key(conv_id: Column) -> Column:
-    """A conversation's id as a text that is never null."""
-    return F.coalesce(F.concat(F.lit("="), conv_id.cast("string")), F.lit(""))
+def _key(value: Column) -> Column:
+    """An id or number as a text that is never null."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
 def _with_id(rows: DataFrame, kind: str) -> DataFrame:
@@ -296,8 +296,8 @@ def repair_conversations(turns: DataFrame, block: int = BLOCK) -> Repair:
     blocks = held(_blocks(marked, block), "turn-blocks")
     edits = held(_edits(blocks, block), "edits")
 
-    number = F.col("turn").cast("decimal(20,0)")
-    gaps = F.max(number) - F.min(number) + 1 - F.count_distinct("turn")
+    exact = F.col("turn").cast("decimal(20,0)")
+    gaps = F.max(exact) - F.min(exact) + 1 - F.count_distinct("turn")
     counts = marked.groupBy("conversation").agg(F.coalesce(gaps, F.lit(0)).cast("bigint").alias("gaps"), *(
         F.count_if(F.col("fault") == name[0]).alias(name) for name in ("blank", "duplicate", "truncated")))
     roles = F.concat("before", "roles")
@@ -307,12 +307,13 @@ def repair_conversations(turns: DataFrame, block: int = BLOCK) -> Repair:
     conversations = counts.join(illegal, "conversation").join(costs, "conversation")
 
     # Equal turns of one number are one row here: all but the first of them are deleted.
-    texts = rows.groupBy("conversation", "turn", "same").agg(F.first("role").alias("role"), F.first("text").alias("text"))
-    kept = edits.join(marked.select("conversation", "place", "turn", "same"), ["conversation", "place"], "left").alias("e")
-    found = kept.join(texts.alias("t"), (F.col("e.conversation") == F.col("t.conversation")) & (F.col("e.same") == F.col("t.same"))
-                      & F.col("e.turn").eqNullSafe(F.col("t.turn")) & F.col("edit").isin("K", "R"), "left")
-    repaired = found.select("e.conversation", "step", "edit", "e.turn", F.coalesce("new_role", "role").alias("role"),
-                            F.when(F.col("edit") == "I", "").otherwise(F.col("text")).alias("text"))
+    number = _key(F.col("turn")).alias("number")
+    texts = rows.groupBy("conversation", "same", number).agg(F.first("role").alias("role"), F.first("text").alias("text"))
+    about = marked.select("conversation", "place", "turn", number, "same")
+    kept = edits.join(about, ["conversation", "place"], "left").withColumn("same", F.when(F.col("edit").isin("K", "R"), F.col("same")))
+    repaired = kept.join(texts, ["conversation", "same", "number"], "left").select(
+        "conversation", "step", "edit", "turn", F.coalesce("new_role", "role").alias("role"),
+        F.when(F.col("edit") == "I", "").otherwise(F.col("text")).alias("text"))
     return Repair(_with_id(conversations, kind), _with_id(repaired, kind))
 
 
