@@ -25,4 +25,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     usable = usable.select(F.col("doc_id").alias("_labelled"), F.col(label).cast("int").alias("label"))
     share = min(1.0, max_rows / max(1, usable.count()))
     picked = usable.where(F.pmod(F.xxhash64("_labelled"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return docs.join(F.broadcast(picked), F.col("doc_id") == F.col("_labelled")).select("doc_id", "text", "label")
+    texts = docs.select("doc_id", "text")
+    return texts.join(F.broadcast(picked), F.col("doc_id") == F.col("_labelled")).select("doc_id", "text", "label")

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -164,15 +163,18 @@ def build_index(docs: DataFrame, min_docs: int = MIN_DOCS, min_points: int = MIN
 
 def _changed_filters(filters: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
     """Filters after adding and removing keys (k1, k2, add), each shard in a task of its own."""
-    def change(old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
-        added, gone = new.k1[new["add"]].to_numpy(), new.k1[~new["add"]].to_numpy()
-        held_filter = CuckooFilter(state=old.state[0]) if len(old) else CuckooFilter(2 * len(added))
-        held_filter.remove(gone)
-        held_filter.add(added)
-        return pd.DataFrame({"shard": [int((old if len(old) else new).shard[0])], "state": [held_filter.state()]})
+    kinds = pa.schema([("shard", pa.int32()), ("state", pa.binary())])
+
+    def change(old: pa.Table, new: pa.Table) -> pa.Table:
+        k1, added = (new[c].to_numpy() for c in ("k1", "add"))
+        shard = (old if len(old) else new)["shard"][0].as_py()
+        known = CuckooFilter(state=old["state"][0].as_py()) if len(old) else CuckooFilter(2 * int(added.sum()))
+        known.remove(k1[~added])
+        known.add(k1[added])
+        return pa.Table.from_pylist([{"shard": shard, "state": known.state()}], kinds)
 
     keyed = changes.withColumn("shard", F.pmod("k2", F.lit(shards)).cast("int"))
-    return held(filters.groupBy("shard").cogroup(keyed.groupBy("shard")).applyInPandas(
+    return held(filters.groupBy("shard").cogroup(keyed.groupBy("shard")).applyInArrow(
         change, "shard int, state binary"), "line-filters")
 
 
@@ -241,8 +243,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     repeated = index.counts.where(F.col("n_docs") >= index.min_docs)
     lines = _shared_lines(docs, index).join(repeated, ["k1", "k2"]).where("doc_id < last_id")
     drops = held(lines.groupBy("doc_id").agg(F.collect_list(F.struct("k1", "k2")).alias("keys")).select(
-        F.col("doc_id").alias("_line_doc"), F.col("keys.k1").alias("_line_k1"), F.col("keys.k2").alias("_line_k2")),
-        "dropped-lines")
+        F.col("doc_id").alias("of"), "keys.k1", "keys.k2"), "dropped-lines")
     min_points = index.min_points
 
     @F.arrow_udf("struct<text: string, n_lines: bigint, n_dropped: bigint>")
@@ -262,13 +263,13 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
             ["text", "n_lines", "n_dropped"])
 
     # A document's line keys are bounded by its own text; the measure counts them.
-    sized = drops.withColumn("_bytes", F.size("_line_k1") * 16)
-    small = (sized.agg(F.sum("_bytes")).first()[0] or 0) + size_of(drops.select("_line_doc")) <= BROADCAST_BYTES
-    joined = docs.join(F.broadcast(drops) if small else drops, F.col("doc_id") == F.col("_line_doc"), "left")
-    result = joined.withColumn("_lines", without("text", "_line_k1", "_line_k2"))
-    others = [F.col(f"`{c}`") if c != "text" else F.col("_lines.text").alias("text")
-              for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return result.select(*others, F.col("_lines.n_lines").alias("n_lines"), F.col("_lines.n_dropped").alias("n_dropped"))
+    small = (drops.agg(F.sum(F.size("k1") * 16)).first()[0] or 0) + size_of(drops.select("of")) <= BROADCAST_BYTES
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"))
+    joined = rows.join(F.broadcast(drops) if small else drops, F.col("row.doc_id") == F.col("of"), "left")
+    result = joined.select("row", without("row.text", "k1", "k2").alias("lines"))
+    return result.select(*(F.col("lines.text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns),
+                         "lines.n_lines", "lines.n_dropped")
 
 
 def deduplicate_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_points: int = MIN_POINTS) -> DataFrame:

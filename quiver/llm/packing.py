@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,19 +63,23 @@ class Bins:
         return number
 
 
-def _pack(docs: pd.DataFrame, capacity: int, per_source: int) -> Iterator[dict]:
+SEQUENCE = pa.schema([("sequence_id", pa.int64()), *((name, pa.list_(pa.int64())) for name in ("doc_ids", "starts", "lengths")),
+                      ("n_words", pa.int64())])
+
+
+def _pack(docs: pa.Table, capacity: int, per_source: int) -> list[dict]:
     """Bins of one shard, the longest pieces first."""
-    source = pd.factorize(docs.source)[0] + 1
-    cluster = pd.factorize(docs.cluster)[0]
+    docs = docs.sort_by([(c, "descending") for c in ("length", "doc_id", "cluster", "source")]).combine_chunks()
+    ids, lengths = docs["doc_id"].to_pylist(), docs["length"].to_pylist()
+    source, cluster = (docs[c].combine_chunks().dictionary_encode().indices.to_pylist() for c in ("source", "cluster"))
     pieces = []
-    for row, (doc_id, length) in enumerate(zip(docs.doc_id, docs.length.tolist())):
+    for row, length in enumerate(lengths):
         for start in range(0, max(length, 1), capacity):
             pieces.append((min(capacity, length - start), -row, start))
     pieces.sort(reverse=True)
     bins, out = Bins(per_source), []
-    ids = docs.doc_id.tolist()
     for length, row, start in pieces:
-        number = bins.place(length, int(source[-row]), int(cluster[-row]), capacity)
+        number = bins.place(length, source[-row], cluster[-row], capacity)
         if number == len(out):
             out.append({"doc_ids": [], "starts": [], "lengths": [], "n_words": 0})
         held = out[number]
@@ -112,12 +115,10 @@ def pack_documents(docs: DataFrame, length: Column, cluster: Column, capacity: i
         F.coalesce(cluster.cast("bigint"), own).alias("cluster"),
         F.pmod(F.xxhash64("doc_id", length), F.lit(shards)).alias("shard"))
 
-    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "cluster", "source"], ascending=False, ignore_index=True)
-        group["doc_id"] = group.doc_id.astype("Int64").astype(object).where(group.doc_id.notna(), None)
-        packed = pd.DataFrame(_pack(group, capacity, per_source))
-        packed.insert(0, "sequence_id", [(int(key[0]) << 24) + i for i in range(len(packed))])
-        return packed
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
+        first = key[0].as_py() << 24
+        packed = _pack(group, capacity, per_source)
+        return pa.Table.from_pylist([{"sequence_id": first + i, **row} for i, row in enumerate(packed)], SEQUENCE)
 
-    return rows.groupBy("shard").applyInPandas(
+    return rows.groupBy("shard").applyInArrow(
         pack, "sequence_id bigint, doc_ids array<bigint>, starts array<bigint>, lengths array<bigint>, n_words bigint")

@@ -2,67 +2,23 @@
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiver.llm.labelled import MAX_ROWS, labelled_sample
 from quiver.llm.tables import held, prepared
 from quiver.llm.text_bytes import as_bytes
+from quiver.llm.toxic_features import features, stem
 
-STEM = 4
 # Stems of the lexicon are in this many toxic training texts and this share of
 # them at least, and this many times as often as in the others.
 MIN_TOXIC, MIN_TOXIC_SHARE, MIN_RATIO, MAX_LEXICON = 5, 0.01, 5.0, 5000
-NEAR = 4
-SECOND_PERSON = frozenset(
-    "you your yours yourself u ur du dich dir dein deine deiner ihr euch euer tu te toi ton ta tes vous votre vos "
-    "tú ti tuyo usted ustedes vosotros vuestro".split())
-OBFUSCATED = re.compile(rb"[A-Za-z][0-9@$*!]+[A-Za-z]")
-FEATURES = ("lexicon_share", "lexicon_hits", "lexicon_strength", "lexicon_weight", "repeated_stem", "second_person_share", "near_second_person",
-            "capital_share", "shouted_share", "emphasis_share", "punctuation_share", "obfuscated_share", "words")
-_CAPITALS = bytes(range(65, 91))
-_LETTERS = _CAPITALS + bytes(range(97, 123))
-_PUNCTUATION = b".,;:!?'\"()-"
-
-
-def stem(word: str) -> str:
-    """The first letters of a lower-case word without punctuation before it."""
-    return word.lstrip("\"'([{<*_-.,;:!?¡¿")[:STEM]
-
-
-def features(text: bytes, lexicon: dict[str, float]) -> list[float]:
-    """The values of ``FEATURES`` for one text; an empty text has zeros."""
-    words = text.decode("utf-8", "replace").lower().split()
-    if not words:
-        return [0.0] * len(FEATURES)
-    n, size = len(words), len(text)
-    hits = [i for i, w in enumerate(words) if w[:STEM] in lexicon or not w[0].isalnum() and stem(w) in lexicon]
-    found = Counter(stem(words[i]) for i in hits)
-    weights = [lexicon.get(s, 0.0) * k for s, k in found.items()]
-    people = [i for i, w in enumerate(words) if w in SECOND_PERSON]
-    near = 0
-    if hits and people:
-        at = np.searchsorted(people, hits)
-        places = np.array([-10**9, *people, 10**9])
-        near = int((np.minimum(np.abs(places[at] - hits), np.abs(places[at + 1] - hits)) <= NEAR).sum())
-    letters = size - len(text.translate(None, _LETTERS))
-    capitals = size - len(text.translate(None, _CAPITALS))
-    return [
-        len(hits) / n, math.log1p(len(hits)), max((lexicon.get(s, 0.0) for s in found), default=0.0),
-        sum(weights) / n, max(weights, default=0.0) / n,
-        len(people) / n, near / n, capitals / max(1, letters), float(capitals > 0.6 * letters),
-        (text.count(b"!") + text.count(b"?")) / n, (size - len(text.translate(None, _PUNCTUATION))) / size,
-        len(OBFUSCATED.findall(text)) / n, math.log1p(n)]
 
 
 def learn_lexicon(sample: DataFrame) -> dict[str, float]:
@@ -134,6 +90,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: i
     return ToxicityModel(lexicon, grown, (steps.boundaries.toArray().tolist(), steps.predictions.toArray().tolist()), rate)
 
 
+def _calibrated(raw: Column, x: list[float], y: list[float]) -> Column:
+    """The line through the points (x, y) at ``raw``, level beyond its ends."""
+    xs, ys = (F.array(*map(F.lit, v)) for v in (x, y))
+    at = F.size(F.filter(xs, lambda v: v <= raw))
+    share = (raw - F.get(xs, at - 1)) / F.nullif(F.get(xs, at) - F.get(xs, at - 1), F.lit(0.0))
+    between = F.get(ys, at - 1) + share * (F.get(ys, at) - F.get(ys, at - 1))
+    value = F.when(at == 0, y[0]).when(at == len(x), y[-1]).otherwise(F.coalesce(between, F.get(ys, at - 1)))
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), value))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """``docs`` with the probability (0 to 1) that each text is toxic.
 
@@ -142,13 +108,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     prepared(docs.sparkSession)
     if model.trees is None:
         return docs.withColumn(column, F.lit(model.base_rate))
-    scored = model.trees.copy().setRawPredictionCol("_raw").setProbabilityCol("_probability").setPredictionCol(
-        "_prediction").transform(_featured(docs, model.lexicon))
-    x, y = model.steps
-
-    @F.arrow_udf("double")
-    def calibrated(raw: pa.Array) -> pa.Array:
-        return pa.array(np.clip(np.interp(raw.to_numpy(zero_copy_only=False), x, y), 0, 1))
-
     names = [F.col(f"`{c}`") for c in docs.columns if c != column]
-    return scored.select(*names, calibrated(vector_to_array("_probability")[1]).alias(column))
+    rows = _featured(docs.select(F.struct(*names).alias("row"), "text"), model.lexicon).select("row", "_features")
+    scored = model.trees.copy().setRawPredictionCol("_raw").setProbabilityCol("_probability").setPredictionCol(
+        "_prediction").transform(rows)
+    return scored.select("row.*", _calibrated(vector_to_array("_probability")[1], *model.steps).alias(column))
