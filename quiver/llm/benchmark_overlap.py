@@ -15,6 +15,12 @@ from quiver.llm.text_bytes import as_bytes, buffers, mix, prefix_sums, slices, s
 
 # Word positions that each seed reads; the positions between them may differ.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 8), (0, 1, 4, 7, 8), (0, 3, 4, 6, 9))
+# Items of MIN_ITEM to LONG_ITEM - 1 words have seeds of three words: with one word in five
+# replaced, one of these still fits somewhere.
+SHORT_SEEDS = ((0, 1, 2), (0, 1, 3))
+MIN_ITEM, LONG_ITEM = 5, 12
+# Bytes of text that are searched at a time.
+SLICE_BYTES = 1 << 19
 # Words of benchmark items that one pass over the documents looks for.
 BLOCK_WORDS = 1 << 20
 
@@ -57,29 +63,34 @@ class ItemIndex:
         words, row = word_hashes(texts)
         bounds = np.searchsorted(row, np.arange(len(item_ids) + 1))
         self.words = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        self.tables = []
-        for seed in SEEDS:
-            found = [(seed_hashes(w, seed), i) for i, w in enumerate(self.words)]
-            hashes = np.concatenate([h for h, _ in found] or [np.zeros(0, np.uint64)])
-            item = np.concatenate([np.full(len(h), i) for h, i in found] or [np.zeros(0, np.int64)]).astype(np.int64)
-            place = np.concatenate([np.arange(len(h)) for h, _ in found] or [np.zeros(0, np.int64)]).astype(np.int64)
-            order = np.argsort(hashes, kind="stable")
-            some = np.zeros(1 << 22, bool)
-            some[hashes >> np.uint64(42)] = True
-            self.tables.append((hashes[order], item[order], place[order], some))
+        lengths = np.diff(bounds)
+        self.tables = [self._table(seed, np.flatnonzero((lengths >= low) & (lengths < high))) for seeds, low, high in (
+            (SHORT_SEEDS, MIN_ITEM, LONG_ITEM), (SEEDS, LONG_ITEM, np.inf)) for seed in seeds]
+
+    def _table(self, seed: tuple[int, ...], items: np.ndarray) -> tuple:
+        """The seed, its sorted hashes in some items with item and place of each, and a bitmap of their first bits."""
+        found = [seed_hashes(self.words[i], seed) for i in items]
+        hashes = np.concatenate([*found, np.zeros(0, np.uint64)])
+        item = np.repeat(items, [len(h) for h in found]).astype(np.int64)
+        place = np.concatenate([*(np.arange(len(h)) for h in found), np.zeros(0, np.int64)])
+        order = np.argsort(hashes, kind="stable")
+        some = np.zeros(1 << 22, bool)
+        some[hashes >> np.uint64(42)] = True
+        return seed, hashes[order], item[order], place[order], some
 
     def overlaps(self, words: np.ndarray, row: np.ndarray, min_words: int, min_share: float) -> dict:
         """{(row, item): (equal words, words compared, first word of the document's part)}."""
         row_start = np.searchsorted(row, np.arange(row[-1] + 2)) if len(row) else np.zeros(1, np.int64)
         lines = set()
-        for seed, (hashes, item, place, some) in zip(SEEDS, self.tables):
+        for seed, hashes, item, place, some in self.tables:
             h = seed_hashes(words, seed)
             at = np.flatnonzero(some[h >> np.uint64(42)])
             at = at[row[at] == row[at + seed[-1]]]
             low, high = np.searchsorted(hashes, h[at], "left"), np.searchsorted(hashes, h[at], "right")
-            for k in np.flatnonzero(high > low):
-                for j in range(low[k], high[k]):
-                    lines.add((int(row[at[k]]), int(item[j]), int(at[k] - place[j])))
+            n = high - low
+            hit = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            at = np.repeat(at, n)
+            lines.update(zip(row[at].tolist(), item[hit].tolist(), (at - place[hit]).tolist()))
         best: dict = {}
         for r, i, start in lines:
             item_words = self.words[i]
@@ -116,7 +127,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 2
 
     Words are compared without case and punctuation. Spaced seeds of five
     words find places where a document and an item agree although some words
-    were replaced. There both are laid side by side: the document contains
+    were replaced; items under twelve words have seeds of three. There both are laid side by side: the document contains
     the item if some ``min_words`` neighbouring words (or the whole item, if
     shorter) agree in at least ``min_share`` of the places. ``first_word`` is
     where the compared part starts in the document. Items under five words
@@ -144,7 +155,7 @@ def _search(index, min_words: int, min_share: float):
         for batch in batches:
             text = as_bytes(batch.column(1))
             rows = []
-            for start, stop in slices(text):
+            for start, stop in slices(text, SLICE_BYTES):
                 words, row = word_hashes(text.slice(start, stop - start))
                 best = items.overlaps(words, row, min_words, min_share)
                 rows += [(start + r, items.ids[i], *score) for (r, i), score in sorted(best.items())]

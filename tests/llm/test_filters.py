@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quiver.llm import benchmark_overlap, divergence_rules, jobs, quality_model, toxicity
@@ -32,6 +33,22 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert {r.doc_id for r in left.collect()} == {0, 1, 2, 7, 8}
 
 
+@pytest.mark.parametrize("n_words", [5, 6, 7, 9, 10, 11, 12, 14, 15, 19, 20])
+def test_items_are_found_with_any_fifth_of_their_words_replaced(n_words):
+    made = np.random.default_rng(n_words)
+    items = [made.choice(WORDS, n_words).tolist() for _ in range(150)]
+    docs = []
+    for item in items:
+        changed = [*item]
+        for i in made.choice(n_words, n_words // 5, replace=False):
+            changed[i] = "other"
+        docs.append(" ".join([*made.choice(WORDS, 9), *changed, *made.choice(WORDS, 9)]).encode())
+    index = benchmark_overlap.ItemIndex([*range(150)], pa.array([" ".join(i).encode() for i in items], pa.large_binary()))
+    found = index.overlaps(*benchmark_overlap.word_hashes(pa.array(docs, pa.large_binary())), 20, 0.8)
+    recall = sum((i, i) in found for i in range(150)) / 150
+    assert recall == 1 and all(row == item for row, item in found)
+
+
 def test_benchmark_search_in_small_blocks_finds_the_same(spark, sf001, monkeypatch):
     whole = sorted(jobs.benchmark_leaks(spark, sf001).collect())
     monkeypatch.setattr(benchmark_overlap, "BLOCK_WORDS", 1500)
@@ -100,7 +117,10 @@ def test_quality_on_held_out_documents(spark, sf01):
 
 
 def test_toxicity_on_held_out_documents(spark, sf01):
-    assert accuracy(spark, sf01, jobs.toxicity_scores(spark, sf01), "toxic") > 0.9
+    scores = jobs.toxicity_scores(spark, sf01)
+    assert accuracy(spark, sf01, scores, "toxic") > 0.9
+    toxic = scores.join(spark.read.parquet(sf01 + "/labels.parquet").where("toxic = 1"), "doc_id").where("held_out")
+    assert toxic.selectExpr("avg(predicted)").first()[0] >= 0.8
 
 
 def test_discriminant_equals_normal_densities():
