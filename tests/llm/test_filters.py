@@ -1,6 +1,7 @@
 """Benchmark overlap, divergence rules and the two classifiers."""
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -117,10 +118,14 @@ def test_quality_on_held_out_documents(spark, sf01):
 
 
 def test_toxicity_on_held_out_documents(spark, sf01):
-    scores = jobs.toxicity_scores(spark, sf01)
-    assert accuracy(spark, sf01, scores, "toxic") > 0.9
-    toxic = scores.join(spark.read.parquet(sf01 + "/labels.parquet").where("toxic = 1"), "doc_id").where("held_out")
-    assert toxic.selectExpr("avg(predicted)").first()[0] >= 0.8
+    assert accuracy(spark, sf01, jobs.toxicity_scores(spark, sf01), "toxic") > 0.9
+
+
+def test_most_toxic_held_out_documents_are_found(spark, sf01):
+    data = os.path.join(os.path.dirname(sf01), "sf0.1")
+    toxic = spark.read.parquet(data + "/labels.parquet").where("toxic = 1")
+    found = jobs.toxicity_scores(spark, data).where("held_out").join(toxic, "doc_id").selectExpr("avg(predicted)")
+    assert found.first()[0] >= 0.85
 
 
 def test_discriminant_equals_normal_densities():
