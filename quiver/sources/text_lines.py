@@ -7,7 +7,7 @@ All parsing is done with Spark's string and array functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A decimal number as written in example files: optional sign, digits with
@@ -26,13 +26,19 @@ LAYOUTS = {
 def read_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     """(file_path, line_no, text) for every line of the matching files.
 
-    Each file is read whole and split into numbered lines, so line numbers
-    are exact; a single file must fit in one task's memory.
+    Tasks read parts of files. A first pass counts the lines of every part;
+    with those before it added up, each line gets its number in the file, so
+    a file may be larger than any task's memory. Lines end with \\n only; a
+    line break at the end of a file begins no further line.
     """
-    files = spark.read.text(pattern, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value"))
-    lines = files.select("file_path", F.posexplode(F.split("value", "\n")).alias("i", "text"))
-    return lines.select("file_path", (F.col("i") + 1).cast("bigint").alias("line_no"), "text")
+    lines = spark.read.text(pattern, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("text"))
+    parts = lines.groupBy("file_path", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    numbers = parts.select("file_path", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(numbers, ["file_path", "part"]).select(
+        "file_path", (F.col("at") + F.col("shift")).alias("line_no"), "text")
 
 
 def select_files(lines: DataFrame, folder: str, suffix: str) -> DataFrame:
