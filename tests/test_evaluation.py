@@ -1,3 +1,5 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quiver.operators import metrics
@@ -69,3 +71,28 @@ def test_top_classes_tie_order(spark, tmp_path):
     df.write.parquet(str(tmp_path / "eval_outputs.parquet"))
     rows = evaluation.top_classes(spark, str(tmp_path)).orderBy("rank").collect()
     assert [r.class_id for r in rows] == [1, 0, 2]
+
+
+def plain_auc(scores, labels):
+    pos, neg = scores[labels == 1], scores[labels == 0]
+    return ((pos[:, None] > neg).sum() + (pos[:, None] == neg).sum() / 2) / (len(pos) * len(neg))
+
+
+def test_approximate_auc_of_tiny_saturated_and_tied_margins(spark):
+    made = np.random.default_rng(9)
+    labels = made.integers(0, 2, 4000)
+    noise = made.normal(size=4000)
+    margins = {
+        "tiny": 1e-4 * (noise + 2 * labels), "saturated": 45 + 5.0 * labels, "tied": np.round(noise + labels),
+        "wide": 30 * noise + 20 * labels, "far": -20 + 1e-3 * (noise + labels), "mostly one": np.where(made.random(4000) < 0.9, 1.0, noise + labels),
+        "worse than chance": noise - 1.5 * labels}
+    rare = (np.arange(4000) < 12).astype(int)
+    groups = {name: (m, labels) for name, m in margins.items()} | {"rare": (noise + 2 * rare, rare), "few": (noise[:30], labels[:30])}
+    rows = [(name, [0.0, float(m)], int(y)) for name, (values, ys) in groups.items() for m, y in zip(values, ys)]
+    df = spark.createDataFrame(rows, "run string, logits array<double>, label int").repartition(7)
+    got = {r.run: r for r in metrics.approx_roc_auc(df, ["run"], metrics.binary_score("logits"), F.col("label") == 1).collect()}
+    assert got.keys() == groups.keys()
+    for name, (values, ys) in groups.items():
+        exact = plain_auc(1 / (1 + np.exp(-np.round(values, 9))), ys)
+        assert got[name].auc == pytest.approx(exact, rel=0.02), name
+        assert (got[name].positives, got[name].negatives) == ((ys == 1).sum(), (ys == 0).sum())
