@@ -32,6 +32,70 @@ def test_nearest_neighbours(spark, sf001, rows, monkeypatch):
     assert predictions(classical.fit_knn(spark, sf001)) == expected
 
 
+def test_few_cells_are_searched_for_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(operators, "KNN_BLOCK", 50)
+    made = np.random.default_rng(2)
+    x, q = (np.concatenate([made.normal(c, 0.3, (n, 3)) for c in range(0, 40, 2)]) for n in (150, 10))
+    known = spark.createDataFrame([(*map(float, v), i, i % 2) for i, v in enumerate(x)], "x0 double, x1 double, x2 double, example_id bigint, label bigint")
+    asked = spark.createDataFrame([(*map(float, v), i) for i, v in enumerate(q)], "x0 double, x1 double, x2 double, vector bigint")
+    near, searched = operators.nearest_rows(known, asked, ["x0", "x1", "x2"], 3)
+    found = {}
+    for r in near.collect():
+        found.setdefault(r.vector, []).append((r.dist, r.neighbour))
+    for i, v in enumerate(q):
+        assert [n for _, n in sorted(found[i])[:3]] == np.argsort(((x - v) ** 2).sum(1))[:3].tolist()
+    cells = len(x) // 50 + 1
+    assert searched.count() < 0.15 * cells * len(q)
+
+
+def test_boosted_stumps(spark, sf001, rows):
+    (x, y, _), (q, _, q_ids) = rows
+    weight, votes = np.ones(len(y)), np.zeros(len(q))
+    for _ in range(3):
+        best = None
+        for f in range(x.shape[1]):
+            values = np.unique(x[:, f])
+            for t in (values[1:] + values[:-1]) / 2:
+                sides = [[weight[(x[:, f] <= t) == left][y[(x[:, f] <= t) == left] == c].sum() for c in (0, 1)] for left in (True, False)]
+                impurity = sum(sum(s) * (1 - sum((v / sum(s)) ** 2 for v in s)) for s in sides)
+                if best is None or impurity < best[0] - 1e-9:
+                    best = impurity, f, t, [int(s[1] > s[0]) for s in sides]
+        _, f, t, (left, right) = best
+        wrong = np.where(x[:, f] <= t, left, right) != y
+        alpha = np.log((1 - weight[wrong].sum() / weight.sum()) / (weight[wrong].sum() / weight.sum()))
+        weight = np.where(wrong, weight * np.exp(alpha), weight)
+        votes += alpha * (2 * np.where(q[:, f] <= t, left, right) - 1)
+    assert predictions(classical.fit_adaboost(spark, sf001, rounds=3)) == dict(zip(q_ids, (votes > 0).astype(int)))
+
+
+def test_linear_margin_minimises_the_hinge_loss(spark, sf001, rows):
+    (x, y, _), (q, _, q_ids) = rows
+    found = {r.example_id: r.margin for r in classical.fit_linear_svm(spark, sf001).collect()}
+    # The margins are linear in the features: recover the weights and compare the loss with others nearby.
+    flat = np.column_stack([q, np.ones(len(q))])
+    w = np.linalg.lstsq(flat, np.array([found[i] for i in q_ids]), rcond=None)[0]
+    assert np.allclose(flat @ w, [found[i] for i in q_ids], atol=1e-6)
+    sign = 2 * y - 1
+    loss = lambda w: (w[:-1] ** 2).sum() / 2 + 0.025 * np.maximum(0, 1 - sign * (x @ w[:-1] + w[-1])).sum()
+    made = np.random.default_rng(0)
+    assert all(loss(w) <= loss(w + made.normal(0, 0.05, len(w))) * 1.001 for _ in range(200))
+
+
+@pytest.mark.parametrize("fit", [classical.fit_decision_tree, classical.fit_random_forest])
+def test_trees_on_held_out_rows(spark, sf001, rows, fit):
+    _, (_, y, ids) = rows
+    found = predictions(fit(spark, sf001))
+    assert found.keys() == set(ids) and np.mean([found[i] == c for i, c in zip(ids, y)]) > 0.9
+
+
+def test_kernel_machine_treats_equal_rows_alike(spark, sf001, rows):
+    _, (q, y, ids) = rows
+    found = predictions(classical.fit_rbf_svm(spark, sf001))
+    majority = max(y.mean(), 1 - y.mean())
+    assert found.keys() == set(ids) and np.mean([found[i] == c for i, c in zip(ids, y)]) >= majority - 0.05
+    assert len({(*v, found[i]) for v, i in zip(q.tolist(), ids) for v in [tuple(v)]}) == len(np.unique(q, axis=0))
+
+
 def test_discriminants(spark, sf001, rows):
     (x, y, _), (q, _, q_ids) = rows
     means = [x[y == c].mean(0) for c in (0, 1)]
