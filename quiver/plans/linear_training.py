@@ -6,6 +6,7 @@ count, finite values and a label among the task's classes.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import numpy as np
@@ -89,31 +90,78 @@ def train_with_lr_decay(spark: SparkSession, data_dir: str, steps: int = 5, rate
     return spark.createDataFrame(log, "step bigint, learning_rate double, loss double")
 
 
+def _restored(spark: SparkSession, ckpt_dir: str, opt: Optimizer) -> tuple[int, dict[str, np.ndarray]]:
+    """(step, weights) of the latest checkpoint, whose state ``opt`` takes over, or zero weights."""
+    restored = checkpoints.restore_latest(spark, ckpt_dir)
+    if not restored:
+        return 0, dict(zip(("weights", "biases"), _zero("tumor")))
+    step, t = restored
+    opt.set_state({k[len("opt/"):]: v for k, v in t.items() if k.startswith("opt/")} | {"t": int(t["step"][0])})
+    return step, {"weights": t["weights"], "biases": t["biases"]}
+
+
+def _checkpoint(spark: SparkSession, ckpt_dir: str, step: int, opt: Optimizer, params: dict[str, np.ndarray]) -> None:
+    tensors = dict(params) | {f"opt/{k}": v for k, v in opt.get_state().items() if k != "t"}
+    checkpoints.save(spark, ckpt_dir, step, tensors | {"step": np.array([step], dtype=np.float64)})
+
+
 def adagrad_run(spark: SparkSession, df: DataFrame, ckpt_dir: str, until: int,
                 rate: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
     """Full-batch Adagrad logistic training to step ``until``, resuming from
     the latest checkpoint in ``ckpt_dir`` and checkpointing after every step
     (weights, accumulators and the step)."""
     opt = Optimizer("adagrad", rate)
-    params = dict(zip(("weights", "biases"), _zero("tumor")))
-    step = 0
-    restored = checkpoints.restore_latest(spark, ckpt_dir)
-    if restored:
-        step, t = restored
-        params = {"weights": t["weights"], "biases": t["biases"]}
-        opt.set_state({k[len("opt/"):]: v for k, v in t.items() if k.startswith("opt/")}
-                      | {"t": int(t["step"][0])})
+    step, params = _restored(spark, ckpt_dir, opt)
     while step < until:
         [(gW, gb, _)], _ = full_batch.softmax_gradients(df, [(params["weights"], params["biases"])])
         opt.step(params, {"weights": gW, "biases": gb})
         step += 1
-        state = opt.get_state()
-        tensors = dict(params) | {f"opt/{k}": v for k, v in state.items() if k != "t"}
-        tensors["step"] = np.array([step], dtype=np.float64)
-        checkpoints.save(spark, ckpt_dir, step, tensors)
+        _checkpoint(spark, ckpt_dir, step, opt, params)
     return params["weights"], params["biases"]
 
 
+def train_with_validation(spark: SparkSession, data_dir: str, steps: int = 30, every: int = 10, rate: float = 0.1,
+                          run_id: str = "tumor_lr/validated", store_dir: str | None = None) -> DataFrame:
+    """Logistic training that reports and checkpoints every tenth step; one row per report.
+
+    Examples whose id is a multiple of 10 validate. A report has the loss and
+    both sides' accuracy and AUC (within 0.1 %) of the weights after that step,
+    from the pass over the data that also gives the next gradient. ``store_dir``
+    gets the reports as a metric log (``metric_events/``) and the checkpoints,
+    from which a stopped run goes on.
+    """
+    store_dir = store_dir or job_dir(spark, "validated")
+    ckpt_dir = os.path.join(store_dir, "checkpoints")
+    cols = [F.element_at("features", j + 1).cast("double").alias(f"x{j}") for j in range(9)]
+    df = clean_examples(spark, data_dir).select(
+        *cols, F.col("label").cast("int").alias("label"), (F.col("example_id") % 10 == 0).alias("held")).persist()
+    train = df.where("not held")
+    names = ("loss", "train_accuracy", "train_auc", "validate_accuracy", "validate_auc")
+    opt = Optimizer("adagrad", rate)
+    step, params = _restored(spark, ckpt_dir, opt)
+    log, events, begun = [], [], step
+    while True:
+        weights = params["weights"], params["biases"]
+        report = step > begun and step % every == 0
+        if report:
+            (gW, gb, _), found = full_batch.gradient_and_metrics(df, *weights)
+            now = datetime.datetime.now(datetime.timezone.utc)
+            log.append((step, *(found[name] for name in names)))
+            events += [(run_id, now, step, name, found[name]) for name in names if found[name] is not None]
+            _checkpoint(spark, ckpt_dir, step, opt, params)
+        if step >= steps:
+            break
+        if not report:
+            [(gW, gb, _)], _ = full_batch.softmax_gradients(train, [weights])
+        opt.step(params, {"weights": gW, "biases": gb})
+        step += 1
+    df.unpersist()
+    if events:
+        spark.createDataFrame(events, "run_id string, wall_time timestamp, step bigint, tag string, value double") \
+            .write.mode("append").parquet(os.path.join(store_dir, "metric_events"))
+    return spark.createDataFrame(log, "step bigint, " + ", ".join(f"{name} double" for name in names))
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str, steps: int = 3, stop_after: int = 1,
                       ckpt_dir: str | None = None) -> DataFrame:
     """Train for ``stop_after`` steps, stop, then resume from the checkpoint

@@ -29,38 +29,73 @@ def _logits(W: np.ndarray, b: np.ndarray) -> list[Column]:
             for c in range(k)]
 
 
+def _sums(W: np.ndarray, b: np.ndarray, name: str) -> tuple[list[Column], list[Column]]:
+    """The sums of a softmax model's loss and gradient, and its class probabilities."""
+    d, k = W.shape
+    z = _logits(W, b)
+    m = F.greatest(*z) if k > 1 else z[0]
+    e = [F.exp(zc - m) for zc in z]
+    tot = sum(e[1:], e[0])
+    zlab = F.lit(0.0)
+    for c in range(k):
+        zlab = F.when(F.col("label") == c, z[c]).otherwise(zlab)
+    aggs = [F.sum(m + F.log(tot) - zlab).alias(f"l{name}")]
+    for c in range(k):
+        r = e[c] / tot - F.when(F.col("label") == c, 1.0).otherwise(0.0)
+        aggs.append(F.sum(r).alias(f"b{name}_{c}"))
+        aggs += [F.sum(F.col(f"x{j}") * r).alias(f"w{name}_{j}_{c}") for j in range(d)]
+    return aggs, [ec / tot for ec in e]
+
+
+def _gradient(row, shape: tuple[int, int], name: str) -> tuple[np.ndarray, np.ndarray, float]:
+    d, k = shape
+    return (np.array([[row[f"w{name}_{j}_{c}"] for c in range(k)] for j in range(d)]),
+            np.array([row[f"b{name}_{c}"] for c in range(k)]), row[f"l{name}"])
+
+
 def softmax_gradients(df: DataFrame, params: Sequence[tuple[np.ndarray, np.ndarray]]):
     """Mean softmax cross-entropy and its gradient for several (W, b) at once.
 
     Returns, per parameter set, (grad_W, grad_b, loss) and the row count.
     All sets are evaluated in one pass over ``df`` (columns x0.., label).
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for s, (W, b) in enumerate(params):
-        d, k = W.shape
-        z = _logits(W, b)
-        m = F.greatest(*z) if k > 1 else z[0]
-        e = [F.exp(zc - m) for zc in z]
-        tot = sum(e[1:], e[0])
-        lse = m + F.log(tot)
-        zlab = F.lit(0.0)
-        for c in range(k):
-            zlab = F.when(F.col("label") == c, z[c]).otherwise(zlab)
-        aggs.append(F.sum(lse - zlab).alias(f"l{s}"))
-        for c in range(k):
-            r = e[c] / tot - F.when(F.col("label") == c, 1.0).otherwise(0.0)
-            aggs.append(F.sum(r).alias(f"b{s}_{c}"))
-            for j in range(d):
-                aggs.append(F.sum(F.col(f"x{j}") * r).alias(f"w{s}_{j}_{c}"))
-    row = df.agg(*aggs).collect()[0]
+    aggs = [a for s, (W, b) in enumerate(params) for a in _sums(W, b, str(s))[0]]
+    row = df.agg(F.count(F.lit(1)).alias("n"), *aggs).collect()[0]
     n = row["n"]
-    out = []
-    for s, (W, b) in enumerate(params):
-        d, k = W.shape
-        gW = np.array([[row[f"w{s}_{j}_{c}"] for c in range(k)] for j in range(d)]) / n
-        gb = np.array([row[f"b{s}_{c}"] for c in range(k)]) / n
-        out.append((gW, gb, row[f"l{s}"] / n))
-    return out, n
+    return [tuple(part / n for part in _gradient(row, W.shape, str(s))) for s, (W, _) in enumerate(params)], n
+
+
+# Score intervals in which the AUC of a training step counts pairs as ties.
+AUC_BINS = 1000
+
+
+def gradient_and_metrics(df: DataFrame, W: np.ndarray, b: np.ndarray) -> tuple[tuple, dict[str, float | None]]:
+    """The gradient over the training rows of a two-class model, and the metrics of its weights, in one pass.
+
+    ``df`` has x0.., label and ``held`` (true for validation rows). The sums are
+    grouped by score interval, so that AUCs follow from the same few rows.
+    Metrics are loss, and accuracy and AUC of both sides; they are None where
+    a side has no rows or one class only.
+    """
+    aggs, (_, p) = _sums(W, b, "")
+    hit = F.when((p > 0.5) == (F.col("label") == 1), 1).otherwise(0)
+    rows = df.groupBy("held", "label", F.floor(p * AUC_BINS).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(hit).alias("hits"), *aggs).collect()
+    parts = [_gradient(r, W.shape, "") for r in rows if not r.held]
+    n = sum(r.n for r in rows if not r.held)
+    gradient = tuple(sum(part) / n for part in zip(*parts))
+    metrics: dict[str, float | None] = {"loss": float(gradient[2])}
+    for side, held in (("train", False), ("validate", True)):
+        counts = np.zeros((2, AUC_BINS + 1))
+        for r in rows:
+            if r.held == held:
+                counts[r.label, r.bin] += r.n
+        neg, pos = counts
+        hits = sum(r.hits for r in rows if r.held == held)
+        metrics[f"{side}_accuracy"] = float(hits / counts.sum()) if counts.any() else None
+        wins = (pos * (np.cumsum(neg) - neg / 2)).sum()
+        metrics[f"{side}_auc"] = float(wins / (pos.sum() * neg.sum())) if pos.any() and neg.any() else None
+    return gradient, metrics
 
 
 def weight_rows(W: np.ndarray, b: np.ndarray):

@@ -131,3 +131,55 @@ def test_least_squares_matches_numpy(spark, sf01):
     for j in range(13):
         assert got[f"w{j}"] == pytest.approx(coef[j], rel=1e-6, abs=1e-9)
     assert got["b"] == pytest.approx(coef[13], rel=1e-6)
+
+
+def test_reports_and_checkpoints_every_few_steps(spark, sf001, tmp_path):
+    whole, cut = str(tmp_path / "whole"), str(tmp_path / "cut")
+    ids = pd.read_parquet(f"{sf001}/examples.parquet")
+    ids = ids[(ids.task == "tumor") & ids.label.isin([0, 1]) & ids.features.map(
+        lambda f: len(f) == 9 and all(x is not None and np.isfinite(x) for x in f))]
+    held = (ids.example_id % 10 == 0).to_numpy()
+    X, y = _clean(sf001)
+    opt, p, expected = Optimizer("adagrad", 0.1), {"weights": np.zeros((9, 2)), "biases": np.zeros(2)}, []
+    for step in range(1, 7):
+        gW, gb = _grad(X[~held], y[~held], p["weights"], p["biases"])
+        opt.step(p, {"weights": gW, "biases": gb})
+        if step % 2 == 0:
+            z = X @ p["weights"] + p["biases"]
+            m = z[:, 1] - z[:, 0]
+            row = [step, np.logaddexp(0, np.where(y == 1, -m, m))[~held].mean()]
+            for side in (~held, held):
+                pos, neg = m[side & (y == 1)], m[side & (y == 0)]
+                row += [((m > 0) == y)[side].mean(), ((pos[:, None] > neg).mean() + (pos[:, None] == neg).mean() / 2)]
+            expected.append(row)
+    got = L.train_with_validation(spark, sf001, steps=6, every=2, store_dir=whole).collect()
+    assert np.allclose([tuple(r) for r in got], expected, atol=2e-3)
+    events = spark.read.parquet(whole + "/metric_events")
+    assert events.count() == 15 and {r.step for r in events.collect()} == {2, 4, 6}
+
+    parts = [L.train_with_validation(spark, sf001, steps=n, every=2, store_dir=cut).collect() for n in (4, 6, 6)]
+    assert [len(p) for p in parts] == [2, 1, 0]
+    assert np.allclose([tuple(r) for p in parts for r in p], [tuple(r) for r in got], atol=1e-9)
+
+
+def test_decayed_rates_and_losses(spark, sf001):
+    X, y = _clean(sf001)
+    W, b = np.zeros((9, 2)), np.zeros(2)
+    for r in L.train_with_lr_decay(spark, sf001, steps=5, rate=0.02, decay=0.5, every=2).orderBy("step").collect():
+        z = X @ W + b
+        assert r.learning_rate == pytest.approx(0.02 * 0.5 ** (r.step // 2))
+        assert r.loss == pytest.approx((np.logaddexp(z[:, 0], z[:, 1]) - z[np.arange(len(y)), y]).mean())
+        gW, gb = _grad(X, y, W, b)
+        W, b = W - r.learning_rate * gW, b - r.learning_rate * gb
+
+
+def test_line_over_one_feature(spark, sf001):
+    val = pd.read_parquet(f"{sf001}/valuations.parquet")
+    ok = val.features.map(lambda f: len(f) == 13 and f[4] is not None and np.isfinite(f[4])) & np.isfinite(val.target.astype(float))
+    x = np.array([float(f[4]) for f in val[ok].features])
+    t = val[ok].target.to_numpy().astype(float)
+    w = b = 1.0
+    for r in L.train_univariate(spark, sf001).orderBy("epoch").collect():
+        error = w * x + b - t
+        w, b = w - 0.2 * (error * x).mean(), b - 0.2 * error.mean()
+        assert (r.w, r.b, r.loss) == pytest.approx((w, b, ((w * x + b - t) ** 2).mean()), rel=1e-6)
