@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection
 from html import unescape
 
@@ -15,12 +16,18 @@ from quiver.llm.tables import held, join_held, prepared
 
 # A subtree belongs to the template if it stands beside this many different texts of a host, however large.
 MIN_PAGES = 8
+# Articles are the main text if they hold this share of the text without boilerplate.
+ROOT_SHARE = 0.5
+BASE, PRIME = 0x2545F4914F6CDD1D, (1 << 61) - 1
 
-RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "math", "object"}
+# The names of annotations repeat a formula as source code.
+RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "object", "annotation", "annotation-xml"}
 VOID = {"hr", "br", "img", "input", "meta", "link", "wbr", "source", "col", "area", "base", "embed", "track", "param"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
-          "var", "label", "picture"}
+          "var", "label", "picture"} | set("""
+    math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt
+    mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split())
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 # Short parts of lists and tables, which are often equal by chance.
 ITEMS = {"li", "dt", "dd", "tr", "td", "th", "caption", "figcaption"}
@@ -45,8 +52,13 @@ HEADER_NAMES = {"header", "main-header", "page-header", "site-header"}
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
 
-TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
+_REST = r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)(%s)>|[^<]+|<"
+TOKEN = re.compile(_REST % r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""", re.S)
+# For pages on which a quote or tag stays open: there every tag ends at the next >.
+LOOSE_TOKEN = re.compile(_REST % r"[^>]*+", re.S)
+# Behind the last > of a page there are no tags.
+TAIL_TOKEN = re.compile(r"<!--.*|<[!?].*|[^<]+|<()()()", re.S)
+TAG_START = re.compile(r"</?[a-zA-Z]")
 # End tags of elements whose content is not split into tags: code may hold a < of its own.
 RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -95,7 +107,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """
     top = Element("html", None, "", 0)
     elements, blocks, text = [top], [], []
-    current, place = top, 0
+    current, place, opened = top, 0, Counter()
+    pattern, last = TOKEN, html.rfind(">")
 
     def flush() -> None:
         if text:
@@ -108,11 +121,16 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         nonlocal current
         while current is not until:
             current.end = len(blocks)
+            opened[current.tag] -= 1
             current = current.parent
 
-    while token := TOKEN.match(html, place):
+    while place < len(html):
+        token = (pattern if place < last else TAIL_TOKEN).match(html, place)
+        if token[0] == "<" and pattern is TOKEN and place < last and TAG_START.match(html, place):
+            pattern = LOOSE_TOKEN
+            continue
         tag, place = token[2], token.end()
-        if tag is None:
+        if not tag:
             piece = token[0]
             if not piece.startswith(("<!", "<?")):
                 text.append(piece)
@@ -132,10 +150,10 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         if tag in VOID:
             continue
         if token[1]:
-            node = current
-            while node is not top and node.tag != tag:
-                node = node.parent
-            if node is not top:
+            if opened[tag]:
+                node = current
+                while node.tag != tag:
+                    node = node.parent
                 close(node.parent)
             continue
         ends = SIBLINGS.get(tag, set()) | ({"p"} if current.tag == "p" or tag in SIBLINGS else set())
@@ -146,6 +164,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         if token[3].endswith("/"):
             continue
         current = Element(tag, current, token[3], len(blocks))
+        opened[tag] += 1
         elements.append(current)
     flush()
     close(top)
@@ -163,16 +182,25 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
-def _hash(element: Element, blocks: list[tuple[Element, str]]) -> int:
-    parts = [element.tag]
-    for holder, text in blocks[element.begin:element.end]:
-        parts += (holder.tag, text)
-    return _digest("\n".join(parts))
+def _hashes(elements: list[Element], blocks: list[tuple[Element, str]]) -> list[tuple[Element, int]]:
+    """Hashes of the subtrees with text that a template could hold.
+
+    A subtree is its tag and a run of blocks. Hashes of the runs from the
+    first block on are taken once; the hash of any other run follows from two.
+    """
+    sums, powers = [0], [1]
+    for holder, text in blocks:
+        sums.append((sums[-1] * BASE + _digest(f"{holder.tag}\n{text}")) % PRIME)
+        powers.append(powers[-1] * BASE % PRIME)
+    return [(e, _digest(f"{e.tag} {e.end - e.begin} {(sums[e.end] - sums[e.begin] * powers[e.end - e.begin]) % PRIME}"))
+            for e in elements if e.end > e.begin and _may_be_template(e)]
 
 
 def _joined(elements: list[Element], blocks: list[tuple[Element, str]], gone: Collection[int] = ()) -> str:
+    """The text that is left: that of the articles, if they hold most of it."""
     kept = [(e.in_root, text) for i, (e, text) in enumerate(blocks) if not e.away and i not in gone]
-    rooted = any(e.in_root and not e.away for e in elements)
+    inside = sum(len(text) for in_root, text in kept if in_root)
+    rooted = inside >= ROOT_SHARE * sum(len(text) for _, text in kept) and any(e.in_root and not e.away for e in elements)
     return "\n".join(text for in_root, text in kept if in_root or not rooted)
 
 
@@ -180,20 +208,18 @@ def subtrees(html: str) -> tuple[int, list[int]]:
     """Hash of the page's main text, and distinct hashes of the element
     subtrees with text that a template could hold."""
     elements, blocks = parse(html)
-    return _digest(_joined(elements, blocks)), list({
-        _hash(e, blocks) for e in elements if e.end > e.begin and _may_be_template(e)})
+    return _digest(_joined(elements, blocks)), list({h for _, h in _hashes(elements, blocks)})
 
 
 def main_text(html: str, templates: Collection[int] = ()) -> str:
-    """Blocks of the page's article, or of its body if it names none, without
-    boilerplate and without the subtrees in ``templates``."""
+    """Blocks of the page's articles, or of its body if they do not hold most
+    of its text, without boilerplate and without the subtrees in ``templates``."""
     elements, blocks = parse(html)
-    known = set(templates)
-    gone = set()
-    if known:
-        for e in elements:
-            if e.end > e.begin and _may_be_template(e) and _hash(e, blocks) in known:
-                gone.update(range(e.begin, e.end))
+    known, gone, done = set(templates), set(), 0
+    for e, h in _hashes(elements, blocks) if known else ():
+        if h in known and e.end > done:
+            gone.update(range(max(e.begin, done), e.end))
+            done = e.end
     return _joined(elements, blocks, gone)
 
 

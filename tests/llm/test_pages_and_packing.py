@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import time
 import zipfile
 from collections import Counter
 
@@ -139,3 +140,23 @@ def test_a_piece_goes_to_the_tightest_free_bin():
     assert [bins.place(n, s, c, 10) for n, s, c in ((7, 1, 1), (6, 2, 2), (5, 3, 3))] == [0, 1, 2]
     assert bins.place(3, 1, 4, 10) == 1
     assert bins.place(3, 4, 1, 10) == 2
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div>x ", '<a "', "</p><div>", "<p>x", "<", "<ul><li>a", '<div class="a">y', "<a \"'>"])
+def test_long_odd_pages_take_linear_time(part):
+    times = []
+    for size in (100_000, 800_000):
+        html = part * (size // len(part))
+        start = time.process_time()
+        main_text(html, (1,))
+        times.append(time.process_time() - start)
+    assert times[1] < 24 * times[0] + 0.5
+
+
+def test_formulas_and_pages_whose_text_is_outside_articles():
+    formula = "<article><p>Let <math><mi>x</mi><annotation>\\x</annotation></math> be.</p></article>"
+    assert main_text(formula) == "Let x be."
+    long = "The long text of the page. " * 5
+    assert long.strip() in main_text(f"<article>A teaser.</article><div id=content><p>{long}</p></div>")
+    assert main_text(f"<div>Other words.</div><article><p>{long}</p></article>") == long.strip()
+    assert main_text('<p>One <a title="open>two</a></p><p>three</p>') == "One two\nthree"
