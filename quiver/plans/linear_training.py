@@ -10,14 +10,11 @@ import datetime
 import os
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.operators import models, prepare
-from quiver.operators.models import softmax_np, sparse_sum
-from quiver.operators.scoring import sparse_triples
-from quiver.session import job_dir, ship_package
+from quiver.session import job_dir, shared_dir
 from quiver.sources.tables import read_table
 from quiver.training import checkpoints, full_batch
 from quiver.training.optimizers import OPTIMIZERS, Optimizer
@@ -180,42 +177,37 @@ def train_sparse_logistic(spark: SparkSession, data_dir: str, steps: int = 3, ra
                           feature_size: int = 124) -> DataFrame:
     """Logistic regression on sparse id:value rows by full-batch steps.
 
-    Each step sends the weights to the tasks, which work out the residuals of
-    their rows and return a summed gradient row for each id they hold. Only
-    these partial sums are shuffled.
+    The weights are a table that is joined to the entries of the rows and
+    updated in Spark, so a vocabulary may be larger than the driver's memory.
+    The biases are the weights of one more id, which every row has once. As
+    the entries stay partitioned by row, a step shuffles only gradient sums and,
+    if the weights are too many to broadcast, the join with them.
     """
-    ship_package(spark)
-    k = 2
-    ex = read_table(spark, data_dir, "sparse_examples").where(
+    examples = read_table(spark, data_dir, "sparse_examples").where(
         F.col("label").isin(0, 1) & (F.size("ids") == F.size("values"))
-        & F.forall("ids", lambda i: (i >= 0) & (i < feature_size))).select("label", "ids", "values").persist()
-    n = ex.count()
-    # The last row holds the biases.
-    params = np.zeros((feature_size + 1, k))
+        & F.forall("ids", lambda i: (i >= 0) & (i < feature_size)))
+    bias = F.struct(F.lit(feature_size).cast("bigint").alias("ids"), F.lit(1.0).cast("double").alias("values"))
+    pairs = F.transform(F.arrays_zip("ids", "values"), lambda e: F.struct(
+        e["ids"].cast("bigint").alias("ids"), e["values"].cast("double").alias("values")))
+    entries = examples.select("example_id", F.col("label").cast("int").alias("label"), F.explode(F.concat(pairs, F.array(bias))).alias("e"))
+    entries = entries.select("example_id", "label", F.col("e.ids").alias("id"), F.col("e.values").alias("value"))
+    entries = entries.repartition("example_id").persist()
+    n = entries.where(F.col("id") == feature_size).count()
+    weights = spark.range(feature_size + 1).select("id", F.lit(0.0).alias("w0"), F.lit(0.0).alias("w1"))
+    shared_dir(spark)
     for _ in range(steps if n else 0):
-        sent = spark.sparkContext.broadcast(params)
-
-        def gradients(batches):
-            params = sent.value
-            total, seen = np.zeros_like(params), np.zeros(len(params), dtype=bool)
-            for b in batches:
-                rows, ids, values = sparse_triples(b.column("ids"), b.column("values"))
-                r = softmax_np(params[-1] + sparse_sum(params, rows, ids, values, b.num_rows))
-                r[np.arange(b.num_rows), b.column("label").to_numpy(zero_copy_only=False).astype(int)] -= 1
-                np.add.at(total, ids, values[:, None] * r[rows])
-                total[-1] += r.sum(axis=0)
-                seen[ids] = seen[-1] = True
-            at = np.nonzero(seen)[0]
-            yield pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, total[at].T)], names=["id", "g0", "g1"])
-
-        sums = ex.mapInArrow(gradients, "id long, g0 double, g1 double").groupBy("id").agg(
-            F.sum("g0").alias("g0"), F.sum("g1").alias("g1")).collect()
-        sent.destroy()
-        params = params.copy()
-        for r in sums:
-            params[r.id] -= rate * np.array([r.g0, r.g1]) / n
-    ex.unpersist()
-    return spark.createDataFrame(full_batch.weight_rows(params[:-1], params[-1]), full_batch.WEIGHT_SCHEMA)
+        margin = F.sum(F.col("value") * (F.col("w1") - F.col("w0")))
+        wrong = entries.join(weights, "id").groupBy("example_id").agg(
+            (1 / (1 + F.exp(-margin)) - F.first("label")).alias("wrong"))
+        gradient = entries.join(wrong, "example_id").groupBy("id").agg((F.sum(F.col("value") * F.col("wrong")) / n).alias("g"))
+        move = rate * F.coalesce("g", F.lit(0.0))
+        weights = weights.join(gradient, "id", "left").select(
+            "id", (F.col("w0") + move).alias("w0"), (F.col("w1") - move).alias("w1")).checkpoint()
+    entries.unpersist()
+    is_bias = F.col("id") == feature_size
+    return weights.select("id", F.posexplode(F.array("w0", "w1")).alias("class", "value")).select(
+        F.when(is_bias, "biases").otherwise("weights").alias("tensor"),
+        (F.when(is_bias, 0).otherwise(2 * F.col("id")) + F.col("class")).cast("int").alias("flat_index"), "value")
 
 
 def train_linear_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
