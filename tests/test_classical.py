@@ -48,7 +48,9 @@ def test_few_cells_are_searched_for_neighbours(spark, monkeypatch):
     assert searched.count() < 0.15 * cells * len(q)
 
 
-def test_boosted_stumps(spark, sf001, rows):
+@pytest.mark.parametrize("most_values", [3, 100_000])
+def test_boosted_stumps(spark, sf001, rows, monkeypatch, most_values):
+    monkeypatch.setattr(operators, "STUMP_VALUES", most_values)
     (x, y, _), (q, _, q_ids) = rows
     weight, votes = np.ones(len(y)), np.zeros(len(q))
     for _ in range(3):
