@@ -107,13 +107,15 @@ class LineIndex:
     counts: (k1, k2, n_docs, last_id), the exact number of documents that hold
     a key, and the largest of them.
     filters: (shard, state), cuckoo filters of the keys in ``min_docs``
-    documents or more; a key's shard is ``k2 mod shards``.
+    documents or more; a key's shard is ``k2 mod shards``. They have room for
+    ``planned`` keys, and are made anew from the counts when there are more.
     """
 
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
     shards: int
+    planned: int
     min_docs: int = MIN_DOCS
     min_points: int = MIN_POINTS
 
@@ -154,11 +156,16 @@ def build_index(docs: DataFrame, min_docs: int = MIN_DOCS, min_points: int = MIN
         counts = held(_count(references), "line-counts")
     else:
         counts = held(_count(references).where(F.col("n_docs") >= min_docs), "line-counts")
+    return LineIndex(references, counts, *_new_filters(counts, min_docs), min_docs, min_points)
+
+
+def _new_filters(counts: DataFrame, min_docs: int) -> tuple[DataFrame, int, int]:
+    """(filters, shards, planned) with room for twice the keys of today."""
     shared = counts.where(F.col("n_docs") >= min_docs)
-    shards = shared.count() // SHARD_KEYS + 1
-    empty = docs.sparkSession.createDataFrame([], "shard int, state binary")
-    filters = _changed_filters(empty, shared.select("k1", "k2", F.lit(True).alias("add")), shards)
-    return LineIndex(references, counts, filters, shards, min_docs, min_points)
+    n = shared.count()
+    shards = n // SHARD_KEYS + 1
+    empty = counts.sparkSession.createDataFrame([], "shard int, state binary")
+    return _changed_filters(empty, shared.select("k1", "k2", F.lit(True).alias("add")), shards), shards, 2 * n
 
 
 def _changed_filters(filters: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
@@ -188,8 +195,11 @@ def _after(index: LineIndex, references: DataFrame, touched: DataFrame) -> LineI
     changes = (touched.join(was, ["k1", "k2"], "left").join(now, ["k1", "k2"], "left")
                .where("(was is null) <> (now is null)")
                .select("k1", "k2", F.col("now").isNotNull().alias("add")))
-    filters = _changed_filters(index.filters, changes, index.shards)
-    return LineIndex(references, counts, filters, index.shards, index.min_docs, index.min_points)
+    if counts.where(F.col("n_docs") >= index.min_docs).count() > index.planned:
+        filters = _new_filters(counts, index.min_docs)
+    else:
+        filters = _changed_filters(index.filters, changes, index.shards), index.shards, index.planned
+    return LineIndex(references, counts, *filters, index.min_docs, index.min_points)
 
 
 def add_documents(index: LineIndex, docs: DataFrame) -> LineIndex:

@@ -57,6 +57,17 @@ def test_line_index_forgets_removed_documents(spark):
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in got} == plain_lines(list(enumerate(ODD_TEXTS[:8])))
 
 
+def test_filters_grow_with_the_index(spark):
+    lines = [f"Line number {i} is in many documents." for i in range(400)]
+    few, many = documents(spark, ["\n".join(lines[:10])] * 3), documents(spark, ["\n".join(lines)] * 4)
+    index = line_index.build_index(few)
+    grown = line_index.add_documents(index, many.withColumn("doc_id", F.col("doc_id") + 3))
+    assert grown.planned >= 400 > index.planned
+    known = [line_index.CuckooFilter(state=bytes(r.state)) for r in grown.filters.collect()]
+    keys = np.array([r.k1 for r in grown.counts.collect()])
+    assert len(keys) == 400 and known[0].has(keys).all() and not known[0].rest
+
+
 def test_cuckoo_filter_keeps_every_key_until_removed():
     keys = np.random.default_rng(1).integers(-2**63, 2**63 - 1, 5000)
     known = line_index.CuckooFilter(len(keys) // 2)
