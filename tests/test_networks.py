@@ -1,5 +1,6 @@
 """Learning laws of the network jobs on the smallest tables."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,22 @@ def test_larger_data_is_trained_in_more_shards(spark, monkeypatch):
     fitted = trainer.Trainer(spec, trainer.TrainOptions(epochs=10, rounds=2, rate=0.1)).fit(rows)
     assert len(tasks[0]) == 10 and max(tasks[0]) < 400 and sum(tasks[0]) == 3000
     assert fitted.predict(rows, ["label"]).where("prediction = label").count() > 2900
+
+
+def test_updates_of_a_shard_follow_its_own_rows():
+    x = np.random.default_rng(1).random((1000, 3))
+    spec, opts = {"kind": "dnn", "features": 3, "hidden": [4], "classes": 2}, trainer.TrainOptions(epochs=4)
+    part = trainer.Trainer(spec, opts)
+    steps = range(trainer.steps_for(10_000, 4, 64, False))
+    _, rows = trainer.local_train(part.net, part.opt, ("dense", x, (x[:, 0] > 0.5).astype(int)), opts, steps, 10_000, 3, 10)
+    assert len(rows) == 63 and rows.sum() == 4000 and rows.max() <= 65
+
+
+def test_steps_taken_at_once_are_all_logged(spark, monkeypatch):
+    monkeypatch.setattr(trainer, "SHARD_VALUES", 900)
+    rows = spark.range(3000).selectExpr("id", "id % 2 AS label", "array(double(id % 2), double(id % 7) / 7) AS features")
+    spec = {"kind": "dnn", "features": 2, "hidden": [4], "classes": 2}
+    fitted = trainer.Trainer(spec, trainer.TrainOptions(epochs=5, rounds=2, keep_losses=True)).fit(rows)
+    assert fitted.at_once == 10 and fitted.step == 235
+    logged = [r.step for losses in fitted.losses for r in losses.collect()]
+    assert sorted(logged) == list(range(10, 236, 10))
