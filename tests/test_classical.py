@@ -6,6 +6,7 @@ import pytest
 
 from quiver.operators import classical as operators
 from quiver.plans import classical
+from quiver.training import lbfgs
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +120,22 @@ def test_naive_bayes_moments(spark, sf001, rows):
     for r in classical.fit_gaussian_nb(spark, sf001).collect():
         own = x[y == r.class_id, r.feature]
         assert np.allclose([r.prior, r.mean, r.variance], [(y == r.class_id).mean(), own.mean(), own.var()], rtol=1e-6)
+
+
+def test_sums_are_taken_one_batch_after_the_other(spark):
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, 10)
+    try:
+        def of_batch(batch):
+            assert batch.num_rows <= 10
+            return np.array([batch.num_rows, batch.column("id").to_numpy().sum()])
+        assert lbfgs.summed(spark.range(1000), 2, of_batch).tolist() == [1000, 499_500]
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_least_value_of_a_curved_bowl():
+    scale, centre = np.array([1.0, 10.0, 100.0]), np.array([3.0, -2.0, 0.5])
+    w = lbfgs.minimise(lambda w: (scale @ (w - centre) ** 2, 2 * scale * (w - centre)), np.zeros(3), 50)
+    assert np.allclose(w, centre, atol=1e-4)
