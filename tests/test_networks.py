@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quiver.plans import networks
-from quiver.training import trainer
+from quiver.training import layers, trainer
 
 
 def _acc_and_majority(spark, data_dir, pred):
@@ -81,3 +81,12 @@ def test_steps_taken_at_once_are_all_logged(spark, monkeypatch):
     assert fitted.at_once == 10 and fitted.step == 235
     logged = [r.step for losses in fitted.losses for r in losses.collect()]
     assert sorted(logged) == list(range(10, 236, 10))
+
+
+def test_rows_are_scored_a_few_at_a_time():
+    class Noted(layers.Layer):
+        def forward(self, x, train, rng=None):
+            return np.column_stack([x, np.full(len(x), len(x))])
+
+    scored = trainer.outputs(Noted(), np.arange(2500.0)[:, None])
+    assert (scored[:, 0] == np.arange(2500)).all() and scored[:, 1].max() <= trainer.SCORED_ROWS
