@@ -26,24 +26,40 @@ class FoldModel:
     weights: np.ndarray
 
 
+# Logits that are worked on at the same time, so that they stay in a processor's cache.
+PIECE = 1 << 15
+
+
 def _partial_sums(x: np.ndarray, label: np.ndarray, fold: np.ndarray, weights: np.ndarray,
                   folds: np.ndarray) -> np.ndarray:
     """Per model: gradient sums and row count of the other folds, then loss
     sum, hits and row count of its own."""
+    m, _, k = weights.shape
+    step = max(1, PIECE // (m * k))
+    return sum(_piece_sums(x[i:i + step], label[i:i + step], fold[i:i + step], weights, folds) for i in range(0, len(x), step))
+
+
+def _piece_sums(x, label, fold, weights, folds):
+    # Rows are the last axis: what is done to each class or model then runs over adjacent numbers.
     n, (m, d, k) = len(x), weights.shape
-    x = np.column_stack([x, np.ones(n)])
-    z = (x @ weights.transpose(1, 0, 2).reshape(d, m * k)).reshape(n, m, k)
-    hit = z.argmax(2) == label[:, None]
-    z -= z.max(2, keepdims=True)
-    total = np.exp(z).sum(2)
-    rows = np.arange(n)
-    loss = np.log(total) - z[rows, :, label]
-    residual = np.exp(z) / total[..., None]
-    residual[rows, :, label] -= 1.0
-    own = fold[:, None] == folds
-    gradient = x.T @ (residual * ~own[..., None]).reshape(n, m * k)
-    gradient = gradient.reshape(d, m, k).transpose(1, 0, 2).reshape(m, d * k)
-    return np.column_stack([gradient, (~own).sum(0), (loss * own).sum(0), (hit & own).sum(0), own.sum(0)])
+    x = np.vstack([x.T, np.ones(n)])
+    z = (weights.transpose(2, 0, 1).reshape(k * m, d) @ x).reshape(k, m, n)
+    true = (label == np.arange(k)[:, None])[:, None]
+    top, best = z[0], np.zeros((m, n), np.int64)
+    for c in range(1, k):
+        best = np.maximum(best, c * (z[c] > top))
+        top = np.maximum(top, z[c])
+    z -= top
+    loss = -(z * true).sum(0)
+    np.exp(z, out=z)
+    total = z.sum(0)
+    loss += np.log(total)
+    z /= total
+    z -= true
+    own = fold == folds[:, None]
+    z *= ~own
+    gradient = (z.reshape(k * m, n) @ x.T).reshape(k, m, d).transpose(1, 2, 0).reshape(m, d * k)
+    return np.column_stack([gradient, (~own).sum(1), (loss * own).sum(1), ((best == label) & own).sum(1), own.sum(1)])
 
 
 def fold_sums(rows: DataFrame, models: list[FoldModel]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,12 +1,14 @@
 """Classical classifiers against plain NumPy versions."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from quiver.operators import classical as operators
 from quiver.plans import classical
-from quiver.training import lbfgs
+from quiver.training import cross_validation, lbfgs
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +141,20 @@ def test_least_value_of_a_curved_bowl():
     scale, centre = np.array([1.0, 10.0, 100.0]), np.array([3.0, -2.0, 0.5])
     w = lbfgs.minimise(lambda w: (scale @ (w - centre) ** 2, 2 * scale * (w - centre)), np.zeros(3), 50)
     assert np.allclose(w, centre, atol=1e-4)
+
+
+def test_fold_sums_need_room_for_a_few_rows_only():
+    rng = np.random.default_rng(2)
+    x, label, fold = rng.normal(size=(20_000, 9)), rng.integers(0, 3, 20_000), rng.integers(0, 5, 20_000)
+    weights, folds = rng.normal(size=(5, 10, 3)), np.arange(5)
+    tracemalloc.start()
+    sums = cross_validation._partial_sums(x, label, fold, weights, folds)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < x.nbytes
+    z = np.column_stack([x, np.ones(len(x))]) @ weights[3]
+    p = np.exp(z) / np.exp(z).sum(1, keepdims=True)
+    own = fold == 3
+    gradient = np.column_stack([x, np.ones(len(x))])[~own].T @ (p - np.eye(3)[label])[~own]
+    assert np.allclose(sums[3, :30], gradient.ravel())
+    assert np.allclose(sums[3, 30:], [(~own).sum(), -np.log(p[own, label[own]]).sum(), (z.argmax(1) == label)[own].sum(), own.sum()])
