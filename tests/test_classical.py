@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quiver.operators import classical as operators
 from quiver.plans import classical
@@ -143,6 +144,14 @@ def test_least_value_of_a_curved_bowl():
     assert np.allclose(w, centre, atol=1e-4)
 
 
+def test_examples_of_a_small_file_are_shared_out(spark, sf001, monkeypatch):
+    monkeypatch.setattr(classical, "PART_ROWS", 100)
+    train, test = classical.split_rows(spark, sf001)
+    rows = train.count() + test.count()
+    sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and len(sizes) >= rows // 100 and max(sizes) < 200
+
+
 def test_fold_sums_need_room_for_a_few_rows_only():
     rng = np.random.default_rng(2)
     x, label, fold = rng.normal(size=(20_000, 9)), rng.integers(0, 3, 20_000), rng.integers(0, 5, 20_000)
