@@ -90,3 +90,21 @@ def test_rows_are_scored_a_few_at_a_time():
 
     scored = trainer.outputs(Noted(), np.arange(2500.0)[:, None])
     assert (scored[:, 0] == np.arange(2500)).all() and scored[:, 1].max() <= trainer.SCORED_ROWS
+
+
+def test_a_large_batch_passes_in_pieces_but_is_one_update():
+    rng = np.random.default_rng(2)
+    x, y = rng.random((1000, 3)), rng.integers(0, 2, 1000)
+    spec = {"kind": "dnn", "features": 3, "hidden": [4], "classes": 2}
+    opts = trainer.TrainOptions(batch_size=1000, optimizer="sgd", rate=0.5)
+    part, whole = trainer.Trainer(spec, opts), trainer.Trainer(spec, opts)
+    sizes, forward = [], part.net.forward
+    part.net.forward = lambda rows, *more: sizes.append(len(rows)) or forward(rows, *more)
+    losses, rows = trainer.local_train(part.net, part.opt, ("dense", x, y), opts, range(1), 1000, 0, 1)
+    loss, g = trainer.softmax_xent(whole.net.forward(x, True), y)
+    whole.net.backward(g)
+    whole.opt.step(trainer.get_params(whole.net), trainer.grads_of(whole.net))
+    assert max(sizes) <= trainer.PIECE_ROWS and sum(sizes) == 1000 and list(rows) == [1000]
+    assert losses[0] == pytest.approx(1000 * loss)
+    for name, w in trainer.get_params(whole.net).items():
+        assert trainer.get_params(part.net)[name] == pytest.approx(w, abs=1e-12)
