@@ -108,3 +108,32 @@ def test_a_large_batch_passes_in_pieces_but_is_one_update():
     assert losses[0] == pytest.approx(1000 * loss)
     for name, w in trainer.get_params(whole.net).items():
         assert trainer.get_params(part.net)[name] == pytest.approx(w, abs=1e-12)
+
+
+def test_shards_share_the_tasks_of_a_round(spark, monkeypatch):
+    average, tasks, sc = trainer.Trainer._round, [], spark.sparkContext
+
+    def noted(self, *args):
+        sc.setJobGroup(f"round {self.round}", "one round of training")
+        loss = average(self, *args)
+        stages = [s for job in sc.statusTracker().getJobIdsForGroup(f"round {self.round}")
+                  for s in sc.statusTracker().getJobInfo(job).stageIds]
+        tasks.extend(info.numCompletedTasks for s in stages if (info := sc.statusTracker().getStageInfo(s)))
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        return loss
+
+    monkeypatch.setattr(trainer.Trainer, "_round", noted)
+    monkeypatch.setattr(trainer, "SHARD_VALUES", 225)
+    rows = spark.range(3000).selectExpr("id", "id % 2 AS label", "array(double(id % 2), double(id % 7) / 7) AS features")
+    spec = {"kind": "dnn", "features": 2, "hidden": [4], "classes": 2}
+    fitted = trainer.Trainer(spec, trainer.TrainOptions(epochs=4, rounds=2)).fit(rows)
+    most = max(sc.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert fitted.at_once == 40 and tasks and max(tasks) <= most < 40
+
+
+def test_blocks_of_several_shards_are_summed():
+    values = np.random.default_rng(5).random((3, 10_000))
+    sent = [trainer._blocks(shard, v, 0, 1) for shard, v in enumerate(values)]
+    blocks = sorted((b.slice(i, 1) for b in sent for i in range(b.num_rows)), key=lambda b: b.column("block")[0].as_py())
+    summed = [numbers for _, numbers in trainer._numbers(trainer._add_blocks(blocks))]
+    assert len(summed) == 3 and np.concatenate(summed) == pytest.approx(values.sum(0))
