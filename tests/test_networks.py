@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quiver.plans import networks
-from quiver.training import layers, trainer
+from quiver.training import layers, stacked, trainer
 
 
 def _acc_and_majority(spark, data_dir, pred):
@@ -137,3 +137,28 @@ def test_blocks_of_several_shards_are_summed():
     blocks = sorted((b.slice(i, 1) for b in sent for i in range(b.num_rows)), key=lambda b: b.column("block")[0].as_py())
     summed = [numbers for _, numbers in trainer._numbers(trainer._add_blocks(blocks))]
     assert len(summed) == 3 and np.concatenate(summed) == pytest.approx(values.sum(0))
+
+
+@pytest.mark.parametrize("kind, loss, rule", [("dnn", "xent", "adam"), ("wide_and_deep", "xent", "adagrad"), ("dnn", "mse", "sgd")])
+def test_shards_trained_together_end_as_if_alone(kind, loss, rule):
+    rng = np.random.default_rng(6)
+    spec = {"kind": kind, "features": 3, "hidden": [5, 4], "classes": 1 if loss == "mse" else 2}
+    opts = trainer.TrainOptions(epochs=3, batch_size=16, optimizer=rule, loss=loss, l2=1e-3)
+    shards = [(rng.random((n, 3)), rng.integers(0, 2, n)) for n in (101, 90, 115)]
+    steps, apart, cuts = range(trainer.steps_for(306, 3, 16, False)), [], []
+    for x, y in shards:
+        one = trainer.Trainer(spec, opts)
+        losses, rows = trainer.local_train(one.net, one.opt, ("dense", x, y), opts, steps, 306, 0, 1)
+        apart.append((one.snapshot(), losses))
+        cuts.append(trainer.own_rows(len(y), steps, 306, opts, 1))
+        assert (rows == cuts[-1][1] - cuts[-1][0]).all()
+    both = trainer.Trainer(spec, opts)
+    starts, stops = (np.column_stack(side) for side in zip(*cuts))
+    weights, states, losses = stacked.train(
+        both.net, both.opt, [(x.T.copy(), y) for x, y in shards], starts, stops, 1e-3, loss == "mse", np.float64)
+    for i, (snap, alone) in enumerate(apart):
+        assert losses[:, i] == pytest.approx(alone)
+        found = {f"p:{k}": v for k, v in weights[i].items()} | {f"o:{k}": v for k, v in states[i].items()}
+        assert found.keys() == snap.keys()
+        for k, v in found.items():
+            assert v == pytest.approx(snap[k], abs=1e-9)
